@@ -160,7 +160,7 @@ def graded_lines(lines: DataFrame, year: int = 2025) -> DataFrame:
     return grouped.withColumn("reason", _rejection_reason(grouped, year))
 
 
-def _finish_clean(graded: DataFrame, columns: list[str], flag_type: str) -> DataFrame:
+def finish_clean(graded: DataFrame, columns: list[str], flag_type: str) -> DataFrame:
     kept = graded.filter(F.col("reason").isNull())
     changes = {"quantity": F.col("quantity").try_cast("long")}
     if "is_excise" in columns:
@@ -172,7 +172,7 @@ def clean_transactions(lines: DataFrame, year: int = 2025) -> DataFrame:
     """The clean transactions stage: every cleaning step, in order."""
     graded = graded_lines(lines, year)
     columns = [c for c in graded.columns if c not in ("n", "reason")]
-    return _finish_clean(graded, columns, dict(lines.dtypes).get("is_excise", "string"))
+    return finish_clean(graded, columns, dict(lines.dtypes).get("is_excise", "string"))
 
 
 def report_from_graded(graded: DataFrame) -> DataFrame:
@@ -198,5 +198,5 @@ def clean_with_report(lines: DataFrame, year: int = 2025) -> tuple[DataFrame, Da
     """Clean rows and audit from one grouping; persist the result to reuse it."""
     graded = graded_lines(lines, year)
     columns = [c for c in graded.columns if c not in ("n", "reason")]
-    clean = _finish_clean(graded, columns, dict(lines.dtypes).get("is_excise", "string"))
+    clean = finish_clean(graded, columns, dict(lines.dtypes).get("is_excise", "string"))
     return clean, report_from_graded(graded)
