@@ -113,12 +113,17 @@ def late_file_deliveries(logs: DataFrame) -> DataFrame:
     )
 
 
-def decoded_files(logs: DataFrame) -> DataFrame:
-    """Each log file's text split into lines: ``source_file, station, encoding, lines``."""
-    decoded = logs.select("source_file", "station", decode_log_bytes("content").alias("d"))
+def decoded_files(logs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each log file's text split into lines: ``source_file, station, encoding, lines``.
+
+    Columns named in ``keep`` are carried along.
+    """
+    keep = keep or []
+    decoded = logs.select("source_file", "station", *keep, decode_log_bytes("content").alias("d"))
     return decoded.select(
         "source_file",
         "station",
+        *keep,
         F.col("d.encoding").alias("encoding"),
         split_lines(F.col("d.text")).alias("lines"),
     )
