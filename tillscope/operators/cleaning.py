@@ -161,7 +161,11 @@ def graded_lines(lines: DataFrame, year: int = 2025) -> DataFrame:
 
 
 def finish_clean(graded: DataFrame, columns: list[str], flag_type: str) -> DataFrame:
-    kept = graded.filter(F.col("reason").isNull())
+    """Kept rows of :func:`graded_lines`, with whole quantities and boolean flags."""
+    # The test reads the group count, so it stays after the grouping: pushed
+    # below it, it would inline every coercion (regular expressions and all)
+    # into a second per-row evaluation before the shuffle.
+    kept = graded.filter(F.when(F.col("n") > 0, F.col("reason").isNull()))
     changes = {"quantity": F.col("quantity").try_cast("long")}
     if "is_excise" in columns:
         changes["is_excise"] = normalize_excise("is_excise", flag_type)

@@ -57,8 +57,8 @@ def _write_features(clean: DataFrame, out: str) -> DataFrame:
 
 def clean_stage_to_feature_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = YEAR) -> DataFrame:
     """Build the product feature stage from the cleaned transactions and write it."""
-    clean = cleaning.clean_transactions(_text_stage(spark, data_dir), year)
-    return _write_features(clean, stage_dir(spark, output_dir))
+    out = stage_dir(spark, output_dir)
+    return _write_features(clean_and_audit(_text_stage(spark, data_dir), out, year), out)
 
 
 def cluster_stage(products: DataFrame, out: str, **kwargs) -> DataFrame:
