@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 WS = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 NOT_WS = r"[^\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
+# The same white space as a plain set of characters, for trimming.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Line boundaries as Python's str.splitlines() defines them: CRLF as one
 # boundary, then LF, CR, VT, FF, FS, GS, RS, NEL, LINE SEPARATOR and
 # PARAGRAPH SEPARATOR.
@@ -44,7 +51,8 @@ _CP1252_FROM, _CP1252_TO = _cp1252_upper_half()
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner spacing stays."""
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    col = F.col(col) if isinstance(col, str) else col
+    return F.trim(col, F.lit(WS_CHARS))
 
 
 def decode_log_bytes(content: Column | str) -> Column:

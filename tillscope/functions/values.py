@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import WS, strip_ws
+from .text import strip_ws
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = rf"^{WS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){WS}*$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Wall-clock times as the transactions stage writes them.
 STAGE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -18,9 +18,9 @@ TRUE_SPELLINGS = ["true", "1", "yes"]
 
 
 def plain_decimal(col: Column | str) -> Column:
-    """Text holding a plain decimal number as a double; anything else is null."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.when(col.rlike(PLAIN_DECIMAL), strip_ws(col).try_cast("double"))
+    """Text holding a plain decimal number (white space around it allowed) as a double."""
+    number = strip_ws(col)
+    return F.when(number.rlike(PLAIN_DECIMAL), number.try_cast("double"))
 
 
 def dotted_amount(col: Column | str) -> Column:
@@ -36,11 +36,13 @@ def stage_wallclock(col: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text naming a real calendar time, as timestamp_ntz."""
     col = F.col(col) if isinstance(col, str) else col
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, STAGE_TIME, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(col, start, length).cast("int")
 
-    real = col.rlike(STAGE_TIME) & (part(6) < 60)
-    return F.when(real, F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    real = col.rlike(STAGE_TIME) & (part(18, 2) < 60)
+    return F.when(
+        real, F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    )
 
 
 def receipt_wallclock(day: Column, month: Column, year2: Column, hour: Column, minute: Column, second: Column) -> Column:
