@@ -59,11 +59,15 @@ def _mix64(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def _uniform(hashes: np.ndarray, seed: int, cand: int, step: int) -> np.ndarray:
-    """Reproducible uniforms in (0, 1) per point for one candidate and draw."""
+def _uniforms(hashes: np.ndarray, seed: int, cands: np.ndarray, step: int) -> np.ndarray:
+    """Reproducible uniforms in (0, 1): one row per point, one column per candidate."""
     with np.errstate(over="ignore"):
-        salt = np.uint64((seed * 0x9E3779B97F4A7C15 + cand * 0xD1B54A32D192ED03 + step * 0x8CB92BA72F3D8DD7) & 0xFFFFFFFFFFFFFFFF)
-        x = _mix64(hashes.astype(np.uint64) ^ salt)
+        salt = (
+            np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
+            + cands.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
+            + np.uint64(step) * np.uint64(0x8CB92BA72F3D8DD7)
+        )
+        x = _mix64(hashes.astype(np.uint64)[:, None] ^ salt[None, :])
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
@@ -78,6 +82,18 @@ def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(d2, 0.0)
 
 
+def _partial_scores(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """``|c|^2 - 2 c.x``, centres by points: squared distance less the point's own ``|x|^2``.
+
+    The missing term is the same for every centre, so the row-wise argmin is
+    the nearest centre; adding ``|x|^2`` back gives the squared distance.
+    """
+    scores = centres @ x.T
+    scores *= -2.0
+    scores += (centres * centres).sum(axis=1)[:, None]
+    return scores
+
+
 @dataclass
 class Candidate:
     cand: int
@@ -87,6 +103,7 @@ class Candidate:
     centres: list = field(default_factory=list)
     previous: np.ndarray | None = None
     done: bool = False
+    exact: bool = False
     iterations: int = 0
     inertia: float = math.inf
     sizes: np.ndarray | None = None
@@ -100,39 +117,60 @@ class KMeansResult:
     dim: int
 
 
-def _group_arrays(batch: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(batch.column("group").to_pylist(), dtype=object)
+def _group_rows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Row positions of each segment group in a batch."""
+    groups = np.asarray(batch.column("group").to_pylist(), dtype=object)
+    return {g: np.nonzero(groups == g)[0] for g in set(groups.tolist())}
+
+
+def _stacked(plan: list[tuple[int, str, np.ndarray]]) -> dict[str, tuple[np.ndarray, list[tuple[int, int, int]]]]:
+    """Per group: all candidates' centres in one matrix and each candidate's (cand, offset, k)."""
+    out: dict[str, tuple[list, list]] = {}
+    for cand, group, centres in plan:
+        mats, index = out.setdefault(group, ([], []))
+        offset = sum(m.shape[0] for m in mats)
+        mats.append(centres)
+        index.append((cand, offset, centres.shape[0]))
+    return {g: (np.vstack(m) if m else np.zeros((0, 0)), idx) for g, (m, idx) in out.items()}
 
 
 def _seed_pass(points: DataFrame, cands: list[Candidate], step: int, seed: int, dim: int) -> dict[int, np.ndarray]:
     """One k-means++ draw for every candidate still short of k centres."""
     active = [c for c in cands if len(c.centres) < c.k]
-    plan = [(c.cand, c.group, np.array(c.centres, dtype=np.float64).reshape(-1, dim)) for c in active]
+    by_group: dict[str, list] = {}
+    for c in active:
+        by_group.setdefault(c.group, []).append(c.cand)
+    chosen = _stacked([(c.cand, c.group, np.array(c.centres, dtype=np.float64).reshape(-1, dim)) for c in active if c.centres])
 
     def draw(batches):
         best: dict[tuple[int, int], tuple[float, np.ndarray]] = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            groups = _group_arrays(batch)
             x = _matrix(batch, "scaled", dim)
             h = batch.column("h").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            for cand, group, chosen in plan:
-                rows = np.nonzero(groups == group)[0]
-                if rows.size == 0:
+            for group, rows in _group_rows(batch).items():
+                ids = by_group.get(group)
+                if not ids or rows.size == 0:
                     continue
-                u = _uniform(h[rows], seed, cand, step)
-                uniform_key = -np.log(u)
-                i = int(np.argmin(uniform_key))
-                if (cand, 1) not in best or uniform_key[i] < best[(cand, 1)][0]:
-                    best[(cand, 1)] = (float(uniform_key[i]), x[rows[i]])
-                if len(chosen):
-                    w = _sq_dists(x[rows], chosen).min(axis=1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(w > 0, uniform_key / np.where(w > 0, w, 1.0), np.inf)
-                    j = int(np.argmin(key))
-                    if np.isfinite(key[j]) and ((cand, 0) not in best or key[j] < best[(cand, 0)][0]):
-                        best[(cand, 0)] = (float(key[j]), x[rows[j]])
+                xs = x[rows]
+                keys = -np.log(_uniforms(h[rows], seed, np.array(ids), step))
+                column = {cand: j for j, cand in enumerate(ids)}
+                for j, cand in enumerate(ids):
+                    i = int(np.argmin(keys[:, j]))
+                    if (cand, 1) not in best or keys[i, j] < best[(cand, 1)][0]:
+                        best[(cand, 1)] = (float(keys[i, j]), xs[i])
+                if group in chosen:
+                    matrix, index = chosen[group]
+                    scores = _partial_scores(xs, matrix)
+                    xx = (xs * xs).sum(axis=1)
+                    for cand, offset, k in index:
+                        w = np.maximum(scores[offset : offset + k].min(axis=0) + xx, 0.0)
+                        with np.errstate(divide="ignore"):
+                            weighted = np.where(w > 0, keys[:, column[cand]] / np.where(w > 0, w, 1.0), np.inf)
+                        i = int(np.argmin(weighted))
+                        if np.isfinite(weighted[i]) and ((cand, 0) not in best or weighted[i] < best[(cand, 0)][0]):
+                            best[(cand, 0)] = (float(weighted[i]), xs[i])
         if best:
             keys = list(best)
             yield pa.RecordBatch.from_pydict(
@@ -162,41 +200,44 @@ def _seed_pass(points: DataFrame, cands: list[Candidate], step: int, seed: int,
 def _lloyd_pass(points: DataFrame, cands: list[Candidate], dim: int) -> list:
     """One assignment pass for every active candidate; returns reduced rows."""
     active = [c for c in cands if not c.done]
-    plan = [
-        (c.cand, c.group, np.array(c.centres, dtype=np.float64), c.previous)
-        for c in active
-    ]
+    current = _stacked([(c.cand, c.group, np.array(c.centres, dtype=np.float64)) for c in active])
+    previous = _stacked([(c.cand, c.group, c.previous) for c in active if c.previous is not None])
 
     def assign(batches):
         acc: dict[int, dict] = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            groups = _group_arrays(batch)
             x = _matrix(batch, "scaled", dim)
-            for cand, group, centres, previous in plan:
-                rows = np.nonzero(groups == group)[0]
-                if rows.size == 0:
+            for group, rows in _group_rows(batch).items():
+                if group not in current or rows.size == 0:
                     continue
                 xs = x[rows]
-                d2 = _sq_dists(xs, centres)
-                label = d2.argmin(axis=1)
-                own = d2[np.arange(rows.size), label]
-                k = centres.shape[0]
-                a = acc.setdefault(
-                    cand,
-                    {"n": np.zeros(k, np.int64), "s": np.zeros((k, dim)), "sse": np.zeros(k), "changed": 0, "far": -1.0, "fvec": None},
-                )
-                a["n"] += np.bincount(label, minlength=k)
-                np.add.at(a["s"], label, xs)
-                a["sse"] += np.bincount(label, weights=own, minlength=k)
-                if previous is None:
-                    a["changed"] += rows.size
-                else:
-                    a["changed"] += int((_sq_dists(xs, previous).argmin(axis=1) != label).sum())
-                i = int(own.argmax())
-                if own[i] > a["far"]:
-                    a["far"], a["fvec"] = float(own[i]), xs[i]
+                xx = (xs * xs).sum(axis=1)
+                matrix, index = current[group]
+                scores = _partial_scores(xs, matrix)
+                before = {}
+                if group in previous:
+                    pmatrix, pindex = previous[group]
+                    pscores = _partial_scores(xs, pmatrix)
+                    before = {cand: pscores[off : off + k].argmin(axis=0) for cand, off, k in pindex}
+                span = np.arange(rows.size)
+                for cand, offset, k in index:
+                    block = scores[offset : offset + k]
+                    label = block.argmin(axis=0)
+                    own = np.maximum(block[label, span] + xx, 0.0)
+                    a = acc.setdefault(
+                        cand,
+                        {"n": np.zeros(k, np.int64), "s": np.zeros((k, dim)), "sse": np.zeros(k), "changed": 0, "far": -1.0, "fvec": None},
+                    )
+                    a["n"] += np.bincount(label, minlength=k)
+                    for j in range(dim):
+                        a["s"][:, j] += np.bincount(label, weights=xs[:, j], minlength=k)
+                    a["sse"] += np.bincount(label, weights=own, minlength=k)
+                    a["changed"] += int((before[cand] != label).sum()) if cand in before else rows.size
+                    i = int(own.argmax())
+                    if own[i] > a["far"]:
+                        a["far"], a["fvec"] = float(own[i]), xs[i]
         out = {"cand": [], "cluster": [], "n": [], "sse": [], "changed": [], "far": [], "fvec": []}
         out.update({f"s{j}": [] for j in range(dim)})
         for cand, a in acc.items():
@@ -216,9 +257,12 @@ def _lloyd_pass(points: DataFrame, cands: list[Candidate], dim: int) -> list:
 
     sums = ", ".join(f"s{j} double" for j in range(dim))
     schema = f"cand int, cluster int, n long, sse double, changed long, far double, fvec array<double>, {sums}"
+    partial = points.mapInArrow(assign, schema)
+    rows_per_task = sum(c.k for c in active)
+    if points.rdd.getNumPartitions() * rows_per_task <= DIRECT_REDUCE_ROWS:
+        return _reduce_on_driver(partial.collect(), dim)
     reduced = (
-        points.mapInArrow(assign, schema)
-        .groupBy("cand", "cluster")
+        partial.groupBy("cand", "cluster")
         .agg(
             F.sum("n").alias("n"),
             F.sum("sse").alias("sse"),
@@ -231,7 +275,54 @@ def _lloyd_pass(points: DataFrame, cands: list[Candidate], dim: int) -> list:
     return reduced.collect()
 
 
-def _update(cands: list[Candidate], rows: list, dim: int, max_iter: int) -> None:
+# Per-partition partial sums up to this many rows are summed on the driver;
+# above it Spark reduces them first.
+DIRECT_REDUCE_ROWS = 100_000
+
+
+def _reduce_on_driver(rows: list, dim: int) -> list[dict]:
+    """Sum per-partition partial rows by (cand, cluster)."""
+    out: dict[tuple[int, int], dict] = {}
+    for r in rows:
+        key = (r["cand"], r["cluster"])
+        a = out.get(key)
+        if a is None:
+            out[key] = r.asDict()
+            continue
+        for name in ["n", "sse", "changed", *[f"s{j}" for j in range(dim)]]:
+            a[name] += r[name]
+        if r["far"] > a["far"]:
+            a["far"], a["fvec"] = r["far"], r["fvec"]
+    return list(out.values())
+
+
+def _retire_dominated(cands: list[Candidate], restarts: int) -> None:
+    """Retire restarts that can no longer win their (group, k).
+
+    Once half the restarts of a (group, k) have converged, an unfinished one
+    whose inertia is already no lower than the best converged inertia stops:
+    Lloyd steps in this slow tail lower inertia only marginally.
+    """
+    by_key: dict[tuple[str, int], list[Candidate]] = {}
+    for c in cands:
+        by_key.setdefault((c.group, c.k), []).append(c)
+    for group in by_key.values():
+        finished = [c.inertia for c in group if c.done]
+        if len(finished) * 2 < min(restarts, len(group)):
+            continue
+        best = min(finished)
+        for c in group:
+            if not c.done and c.inertia >= best:
+                c.done = True
+
+
+def _update(cands: list[Candidate], rows: list, dim: int, max_iter: int, tolerance: dict[str, float] | None) -> None:
+    """Move centres to member means; retire candidates that converged.
+
+    With ``tolerance`` (per group), a candidate also retires once its
+    centres move less than the tolerance in total squared distance; without
+    it, only an exact fixed point (no assignment changed) retires it.
+    """
     by_cand: dict[int, list] = {}
     for r in rows:
         by_cand.setdefault(r["cand"], []).append(r)
@@ -253,18 +344,16 @@ def _update(cands: list[Candidate], rows: list, dim: int, max_iter: int) -> None
             new[empty[0]] = np.array(head["fvec"], dtype=np.float64)
             reseeded = True
         c.iterations += 1
+        c.inertia = float(sum(r["sse"] for r in rs))
+        c.sizes = n
         if changed == 0 and not reseeded:
-            c.done = True
-            c.inertia = float(sum(r["sse"] for r in rs))
-            c.sizes = n
+            c.done = c.exact = True
             continue
+        shift = float(((new - old) ** 2).sum())
         c.previous = old
         c.centres = [row for row in new]
-        if c.iterations >= max_iter:
+        if c.iterations >= max_iter or (tolerance is not None and not reseeded and shift <= tolerance[c.group]):
             c.done = True
-            c.inertia = float(sum(r["sse"] for r in rs))
-            c.sizes = n
-            c.centres = [row for row in old]
 
 
 def prepare_points(scaled: DataFrame) -> DataFrame:
@@ -288,6 +377,7 @@ def fit_candidates(
     restarts: int = 20,
     seed: int = 42,
     max_iter: int = 300,
+    tol: float = 1e-4,
 ) -> KMeansResult:
     """Fit every (group, k, restart) candidate together and keep the best restart per (group, k)."""
     cands: list[Candidate] = []
@@ -302,17 +392,34 @@ def fit_candidates(
         for c in cands:
             if len(c.centres) < c.k and c.cand in drawn:
                 c.centres.append(drawn[c.cand])
+    # Phase 1: every candidate until its centres settle (tolerance as a
+    # fraction of the mean feature variance, as in common K-Means practice).
+    variance = _mean_variance(points, dim)
+    tolerance = {g: tol * variance.get(g, 1.0) for g in ks}
     while any(not c.done for c in cands):
-        rows = _lloyd_pass(points, cands, dim)
-        _update(cands, rows, dim, max_iter)
+        _update(cands, _lloyd_pass(points, cands, dim), dim, max_iter, tolerance)
+        _retire_dominated(cands, restarts)
     best: dict[tuple[str, int], Candidate] = {}
     for c in cands:
         key = (c.group, c.k)
         if key not in best or c.inertia < best[key].inertia:
             best[key] = c
+    # Phase 2: the winners only, until no assignment changes.
+    winners = list(best.values())
+    for c in winners:
+        c.done = c.exact or c.iterations >= max_iter
+    while any(not c.done for c in winners):
+        _update(winners, _lloyd_pass(points, winners, dim), dim, max_iter, None)
     return KMeansResult(fits=best, dim=dim)
 
 
+def _mean_variance(points: DataFrame, dim: int) -> dict[str, float]:
+    """Mean over features of the population variance, per group."""
+    aggs = [F.var_pop(F.col("scaled")[i]) for i in range(dim)]
+    rows = points.groupBy("group").agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)]).collect()
+    return {r["group"]: float(np.mean([r[f"v{i}"] or 0.0 for i in range(dim)])) for r in rows}
+
+
 def label_order(c: Candidate) -> np.ndarray:
     """Map from fitted cluster index to label: non-empty clusters by size desc, then centre."""
     centres = np.array(c.centres, dtype=np.float64)
@@ -343,14 +450,13 @@ def assign_labels(points: DataFrame, result: KMeansResult, ks: dict[str, list[in
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            groups = _group_arrays(batch)
             x = _matrix(batch, "scaled", dim)
             labels: list = [None] * batch.num_rows
-            for group, fits in plan.items():
-                rows = np.nonzero(groups == group)[0]
-                if rows.size == 0:
+            for group, rows in _group_rows(batch).items():
+                fits = plan.get(group)
+                if fits is None or rows.size == 0:
                     continue
-                cols = [mapping[_sq_dists(x[rows], centres).argmin(axis=1)] for centres, mapping in fits]
+                cols = [mapping[_partial_scores(x[rows], centres).argmin(axis=0)] for centres, mapping in fits]
                 stacked = np.stack(cols, axis=1) if cols else np.zeros((rows.size, 0), np.int64)
                 for pos, row in enumerate(rows):
                     labels[row] = stacked[pos].tolist()
