@@ -26,6 +26,10 @@ _CSV_OPTIONS = {
     "timestampFormat": TEXT_TIME_FORMAT,
 }
 
+# Reading: an unquoted empty field is null and a quoted one ("") an empty
+# string; a null marker that never occurs keeps the two apart.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
+
 # Declared column names of each stage; types are those of the schema when one
 # is fixed for the stage.
 STAGE_SCHEMAS: dict[str, T.StructType] = {
@@ -70,7 +74,7 @@ def write_csv_stage(df: DataFrame, path: str) -> None:
 
 def read_csv_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV stage with a declared schema (codes stay text)."""
-    return spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**_CSV_READ_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def read_stage_table(spark: SparkSession, path: str, stage: str = "product_features", fmt: str = "parquet") -> DataFrame:
@@ -81,6 +85,6 @@ def read_stage_table(spark: SparkSession, path: str, stage: str = "product_featu
     schema = STAGE_SCHEMAS[stage]
     if fmt == "csv":
         # Column names come from the header line; values are read typed below.
-        check_columns(spark.read.options(**_CSV_OPTIONS).csv(path), schema.fieldNames(), stage)
+        check_columns(spark.read.options(**_CSV_READ_OPTIONS).csv(path), schema.fieldNames(), stage)
         return read_csv_stage(spark, path, schema)
     return conform(spark.read.parquet(path), schema, stage)
