@@ -177,3 +177,21 @@ def read_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_with_group(run: segmentation.Segmentation) -> DataFrame:
     """The k scores of every group of a run."""
     return run.scores.withColumn("k", F.col("k").cast(T.IntegerType()))
+
+
+def segment_k_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elbow and silhouette curve of each segment group of the segmented run."""
+    return segmented_run(spark, data_dir).scores.orderBy("segment_group", "k")
+
+
+def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre, size and inertia of each cluster of the segmented run, in its group's scaled space."""
+    return segmented_run(spark, data_dir).centres.orderBy("cluster")
+
+
+def scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of each log1p feature, per segment group."""
+    stats = segmented_run(spark, data_dir).stats
+    return stats.select(
+        F.col("group").alias("segment_group"), "feature", "position", "mean", "std", "constant"
+    ).orderBy("segment_group", "position")
