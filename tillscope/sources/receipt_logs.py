@@ -132,8 +132,10 @@ def decoded_files(logs: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def decode_receipt_lines(logs: DataFrame) -> DataFrame:
     """One row per text line of each log file, numbered from 0, with its encoding."""
     files = decoded_files(logs)
-    return files.select(
-        "source_file",
-        F.posexplode("lines").alias("line_no", "line"),
-        "encoding",
-    ).select("source_file", F.col("line_no").cast("long"), "line", "encoding")
+    # The outer form keeps Spark from inferring a "non-empty array" filter
+    # below the generator, which would decode every file twice.
+    return (
+        files.select("source_file", F.posexplode_outer("lines").alias("line_no", "line"), "encoding")
+        .filter(F.col("line_no").isNotNull())
+        .select("source_file", F.col("line_no").cast("long"), "line", "encoding")
+    )
