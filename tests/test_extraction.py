@@ -168,8 +168,9 @@ def physical_plan(df) -> str:
 
 
 def test_extraction_has_no_shuffle(spark, tiny):
-    # One exchange picks the current version of each path; extraction adds none.
-    assert physical_plan(jobs.extract_line_items(spark, tiny)).count("Exchange") <= 1
+    # One keyed exchange picks the current version of each path; extraction
+    # adds none. (A one-split input is also spread round-robin over the cores.)
+    assert physical_plan(jobs.extract_line_items(spark, tiny)).count("Exchange hashpartitioning") == 1
     files = spark.read.parquet(f"{tiny}/receipt_files.parquet").select(
         F.lit("a.TXT").alias("source_file"), F.lit("a").alias("station"), "content"
     )
