@@ -168,9 +168,10 @@ def physical_plan(df) -> str:
 
 
 def test_extraction_has_no_shuffle(spark, tiny):
-    # One keyed exchange picks the current version of each path; extraction
-    # adds none. (A one-split input is also spread round-robin over the cores.)
-    assert physical_plan(jobs.extract_line_items(spark, tiny)).count("Exchange hashpartitioning") == 1
+    # Versions are ranked on keys; superseded deliveries leave through a
+    # broadcast anti-join, so the scan of contents feeds extraction directly.
+    plan = physical_plan(jobs.extract_line_items(spark, tiny))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     files = spark.read.parquet(f"{tiny}/receipt_files.parquet").select(
         F.lit("a.TXT").alias("source_file"), F.lit("a").alias("station"), "content"
     )
