@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillscope.operators import sql_equivalents as Q
-from tillscope.plans import clusters, lines, receipts
+from tillscope.plans import clusters, lines, pipeline, receipts
 
 from .compare import assert_same_rows, duck
 
@@ -40,9 +40,11 @@ CASES = [
     ("box", clusters.feature_box_stats, Q.SCALED_BOX_STATS_SQL),
     ("stage", clusters.read_stage_table, Q.FEATURE_STAGE_SQL),
     ("late", receipts.late_file_deliveries, Q.LATE_DELIVERIES_SQL),
+    ("clean_stage", pipeline.raw_stage_to_clean_stage, Q.CLEAN_LINES_SQL),
+    ("feature_stage", pipeline.clean_stage_to_feature_stage, Q.PRODUCT_FEATURES_SQL),
 ]
 
-ORDERED = {"features", "top_units", "top_revenue", "stage"}
+ORDERED = {"features", "top_units", "top_revenue", "stage", "feature_stage"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
