@@ -8,7 +8,7 @@ column).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +25,7 @@ def top_products(features: DataFrame, by: str, n: int = 15, extra: list[str] | N
     return ranked.select("rank", *columns)
 
 
-def _rank_window(by: str):
-    from pyspark.sql import Window
-
+def _rank_window(by: str) -> WindowSpec:
     # Ranks the n rows kept by the limit above; the frame holds n rows only.
     return Window.orderBy(F.desc(by), F.asc("product_code"))
 
@@ -56,12 +54,6 @@ def line_summary(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- describe
 
-_DESCRIBE_SCHEMA = (
-    "column_name string, count bigint, distinct_values bigint, top string, freq bigint, "
-    "mean double, min double, p25 double, p50 double, p75 double, max double, std double"
-)
-
-
 def describe_lines(clean: DataFrame) -> DataFrame:
     """One row per column: counts, top value, mean, quartiles, extremes, spread.
 
@@ -77,7 +69,11 @@ def describe_lines(clean: DataFrame) -> DataFrame:
 
     def as_number(c: str) -> Column:
         if dtypes[c].startswith("timestamp"):
-            return (F.unix_micros(F.col(c).cast("timestamp_ntz").cast("timestamp")) / 1e6).alias(c)
+            # Wall-clock seconds since 1970-01-01, whatever the session time zone.
+            ts = F.col(c).cast("timestamp_ntz")
+            days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+            seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+            return (days.cast("double") * 86400 + seconds).alias(c)
         return F.col(c).cast("double").alias(c)
 
     parts = []
@@ -112,11 +108,11 @@ def describe_lines(clean: DataFrame) -> DataFrame:
                 F.array(*[F.struct(F.lit(c).alias("column_name"), as_number(c).alias("value")) for c in num_cols])
             ).alias("kv")
         ).select("kv.*")
-        counts = numbers.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        n, v = F.col("n"), F.col("value")
-        total = F.sum(n)
+        # Nulls stay as their own group so every column keeps a row.
+        counts = numbers.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        v = F.col("value")
+        n = F.when(v.isNotNull(), F.col("n"))
+        total = F.coalesce(F.sum(n), F.lit(0))
         mean = F.sum(v * n) / total
         # Sample variance from frequency-weighted sums, centred on the mean to keep precision.
         stats = counts.groupBy("column_name").agg(
@@ -124,10 +120,17 @@ def describe_lines(clean: DataFrame) -> DataFrame:
             mean.alias("mean"),
             F.min(v).alias("min"),
             F.max(v).alias("max"),
-            F.percentile(v, QUARTILES, n).alias("q"),
+            F.percentile(v, QUARTILES, F.coalesce(n, F.lit(0))).alias("q"),
         )
-        spread = counts.join(stats.select("column_name", "mean", "count"), "column_name").groupBy("column_name").agg(
-            F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))), F.first("count") - 1)).alias("std")
+        # One row per column: a bounded broadcast.
+        spread = (
+            counts.join(F.broadcast(stats.select("column_name", "mean", "count")), "column_name")
+            .groupBy("column_name")
+            .agg(
+                F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))), F.first("count") - 1)).alias(
+                    "std"
+                )
+            )
         )
         numeric = stats.join(spread, "column_name", "left")
         is_time = F.col("column_name").isin([c for c in num_cols if dtypes[c].startswith("timestamp")])
@@ -150,7 +153,6 @@ def describe_lines(clean: DataFrame) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    # Columns with no non-null value still get a row.
     return out
 
 

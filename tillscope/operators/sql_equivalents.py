@@ -294,3 +294,34 @@ dated AS (
 SELECT path, source_file, file_date, delivered_date, CAST(date_diff('day', file_date, delivered_date) AS INTEGER) AS days_late
 FROM dated WHERE date_diff('day', file_date, delivered_date) >= 1
 """
+
+_DESCRIBED_TEXT = ["source_file", "station", "transaction_id", "transaction_uid", "product_code", "product_name", "is_excise"]
+_DESCRIBED_NUMBERS = ["transaction_datetime", "quantity", "unit_price", "line_total", "line_discount"]
+
+
+def _described_value(c: str) -> str:
+    if c == "transaction_datetime":
+        return "epoch(transaction_datetime)"
+    return f"CAST({c} AS DOUBLE)"
+
+
+COLUMN_DESCRIPTION_SQL = f"""
+WITH c AS ({CLEAN_LINES_SQL}),
+t AS ({" UNION ALL ".join(f"SELECT '{x}' AS column_name, CAST({x} AS VARCHAR) AS value FROM c" for x in _DESCRIBED_TEXT)}),
+tc AS (SELECT column_name, value, count(*) AS n FROM t WHERE value IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rn FROM tc),
+texts AS (
+  SELECT column_name, sum(n) AS count, count(*) AS distinct_values,
+         max(CASE WHEN rn = 1 THEN value END) AS top, max(CASE WHEN rn = 1 THEN n END) AS freq
+  FROM ranked GROUP BY column_name),
+v AS ({" UNION ALL ".join(f"SELECT '{x}' AS column_name, {_described_value(x)} AS value FROM c" for x in _DESCRIBED_NUMBERS)})
+SELECT column_name, count, distinct_values, top, freq,
+       NULL::DOUBLE AS mean, NULL::DOUBLE AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, NULL::DOUBLE AS p75,
+       NULL::DOUBLE AS max, NULL::DOUBLE AS std
+FROM texts
+UNION ALL
+SELECT column_name, count(value), NULL, NULL, NULL, avg(value), min(value), quantile_cont(value, 0.25),
+       quantile_cont(value, 0.5), quantile_cont(value, 0.75), max(value),
+       CASE WHEN column_name = 'transaction_datetime' THEN NULL ELSE stddev_samp(value) END
+FROM v GROUP BY column_name
+"""
