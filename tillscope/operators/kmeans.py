@@ -296,26 +296,6 @@ def _reduce_on_driver(rows: list, dim: int) -> list[dict]:
     return list(out.values())
 
 
-def _retire_dominated(cands: list[Candidate], restarts: int) -> None:
-    """Retire restarts that can no longer win their (group, k).
-
-    Once half the restarts of a (group, k) have converged, an unfinished one
-    whose inertia is already no lower than the best converged inertia stops:
-    Lloyd steps in this slow tail lower inertia only marginally.
-    """
-    by_key: dict[tuple[str, int], list[Candidate]] = {}
-    for c in cands:
-        by_key.setdefault((c.group, c.k), []).append(c)
-    for group in by_key.values():
-        finished = [c.inertia for c in group if c.done]
-        if len(finished) * 2 < min(restarts, len(group)):
-            continue
-        best = min(finished)
-        for c in group:
-            if not c.done and c.inertia >= best:
-                c.done = True
-
-
 def _update(cands: list[Candidate], rows: list, dim: int, max_iter: int, tolerance: dict[str, float] | None) -> None:
     """Move centres to member means; retire candidates that converged.
 
@@ -398,7 +378,6 @@ def fit_candidates(
     tolerance = {g: tol * variance.get(g, 1.0) for g in ks}
     while any(not c.done for c in cands):
         _update(cands, _lloyd_pass(points, cands, dim), dim, max_iter, tolerance)
-        _retire_dominated(cands, restarts)
     best: dict[tuple[str, int], Candidate] = {}
     for c in cands:
         key = (c.group, c.k)
