@@ -15,7 +15,7 @@ from tillscope.plans import receipts as jobs
 from tillscope.schemas import LINE_COLUMNS, RECEIPT_FILES_SCHEMA
 from tillscope.sources import receipt_logs
 
-from . import receipt_oracle
+from . import line_by_line_parser
 from .compare import assert_same_rows
 
 T0 = dt.datetime(2025, 3, 9, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -155,7 +155,7 @@ def test_matches_line_by_line_parser(spark, folder):
 
     data_dir = f"{data_root()}/{folder}"
     table = pq.read_table(f"{data_dir}/receipt_files.parquet").to_pylist()
-    expected = [tuple(r[c] for c in LINE_COLUMNS) for r in receipt_oracle.raw_stage(table)]
+    expected = [tuple(r[c] for c in LINE_COLUMNS) for r in line_by_line_parser.raw_stage(table)]
     got = jobs.raw_lines(receipt_logs.scan_receipt_logs(jobs.deliveries(spark, data_dir))).collect()
     assert_same_rows(got, expected)
 
