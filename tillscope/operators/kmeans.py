@@ -33,6 +33,10 @@ from pyspark.sql import functions as F
 
 
 
+# Per-partition partial results up to this many rows are combined on the
+# driver; above it Spark reduces them first.
+DIRECT_REDUCE_ROWS = 100_000
+
 _SEED_SCHEMA = pa.schema(
     [("cand", pa.int32()), ("kind", pa.int32()), ("key", pa.float64()), ("vec", pa.list_(pa.float64()))]
 )
@@ -184,12 +188,16 @@ def _seed_pass(points: DataFrame, cands: list[Candidate], step: int, seed: int,
             )
 
     schema = "cand int, kind int, key double, vec array<double>"
-    rows = (
-        points.mapInArrow(draw, schema)
-        .groupBy("cand", "kind")
-        .agg(F.min_by("vec", "key").alias("vec"))
-        .collect()
-    )
+    drawn = points.mapInArrow(draw, schema)
+    if points.rdd.getNumPartitions() * 2 * len(active) <= DIRECT_REDUCE_ROWS:
+        smallest: dict[tuple[int, int], tuple[float, list]] = {}
+        for r in drawn.collect():
+            key = (r["cand"], r["kind"])
+            if key not in smallest or r["key"] < smallest[key][0]:
+                smallest[key] = (r["key"], r["vec"])
+        rows = [{"cand": c, "kind": k, "vec": v[1]} for (c, k), v in smallest.items()]
+    else:
+        rows = drawn.groupBy("cand", "kind").agg(F.min_by("vec", "key").alias("vec")).collect()
     picked: dict[int, tuple[int, np.ndarray]] = {}
     for r in rows:
         if r["cand"] not in picked or r["kind"] < picked[r["cand"]][0]:
@@ -275,11 +283,6 @@ def _lloyd_pass(points: DataFrame, cands: list[Candidate], dim: int) -> list:
     return reduced.collect()
 
 
-# Per-partition partial sums up to this many rows are summed on the driver;
-# above it Spark reduces them first.
-DIRECT_REDUCE_ROWS = 100_000
-
-
 def _reduce_on_driver(rows: list, dim: int) -> list[dict]:
     """Sum per-partition partial rows by (cand, cluster)."""
     out: dict[tuple[int, int], dict] = {}
