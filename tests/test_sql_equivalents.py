@@ -40,6 +40,7 @@ CASES = [
     ("box", clusters.feature_box_stats, Q.SCALED_BOX_STATS_SQL),
     ("stage", clusters.read_stage_table, Q.FEATURE_STAGE_SQL),
     ("late", receipts.late_file_deliveries, Q.LATE_DELIVERIES_SQL),
+    ("logs", receipts.scan_receipt_logs, Q.CURRENT_LOG_FILES_SQL),
     ("describe", lines.describe_transactions, Q.COLUMN_DESCRIPTION_SQL),
     ("clean_stage", pipeline.raw_stage_to_clean_stage, Q.CLEAN_LINES_SQL),
     ("feature_stage", pipeline.clean_stage_to_feature_stage, Q.PRODUCT_FEATURES_SQL),

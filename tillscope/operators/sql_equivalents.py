@@ -325,3 +325,14 @@ SELECT column_name, count(value), NULL, NULL, NULL, avg(value), min(value), quan
        CASE WHEN column_name = 'transaction_datetime' THEN NULL ELSE stddev_samp(value) END
 FROM v GROUP BY column_name
 """
+
+CURRENT_LOG_FILES_SQL = r"""
+SELECT source_file, CASE WHEN position('-' IN stem) > 0 THEN substr(stem, 1, position('-' IN stem) - 1) ELSE stem END
+         AS station, path, content
+FROM (
+  SELECT path, content, regexp_extract(path, '[^/]*$') AS source_file,
+         regexp_replace(regexp_extract(path, '[^/]*$'), '(.)\.[^.]*$', '\1') AS stem,
+         row_number() OVER (PARTITION BY path ORDER BY modification_time DESC, octet_length(content) DESC, content DESC) AS rn
+  FROM receipt_files WHERE regexp_extract(path, '[^/]*$') LIKE '%.TXT') t
+WHERE rn = 1
+"""
