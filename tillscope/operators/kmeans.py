@@ -11,9 +11,12 @@ the driver, whatever the number of points.
   probability proportional to its squared distance to the nearest chosen
   centre, using exponential race keys from a hash of the product code, so
   the draw is reproducible and independent of partitioning.
-* Lloyd iterations stop when no assignment changes (a fixed point: every
-  point is nearest its own centre and centres are member means) or after
-  ``max_iter`` passes. Converged candidates retire from later passes.
+* Lloyd iterations run for every candidate until its centres move less than
+  a tolerance (a fraction of the mean feature variance) or ``max_iter``
+  passes; converged candidates retire from later passes. Then the winner of
+  each (group, k) - the lowest inertia - is iterated on until no assignment
+  changes: a fixed point, where every point is nearest its own centre and
+  every centre is its members' mean.
 * An empty cluster is re-seeded at the point farthest from its centre; if
   every point sits on a centre (fewer distinct points than k) it stays empty.
 * Per (group, k) the restart with the lowest inertia wins; its clusters are
@@ -31,8 +34,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
 # Per-partition partial results up to this many rows are combined on the
 # driver; above it Spark reduces them first.
 DIRECT_REDUCE_ROWS = 100_000
@@ -80,12 +81,6 @@ def _matrix(batch: pa.RecordBatch, column: str, dim: int) -> np.ndarray:
     return np.asarray(values, dtype=np.float64).reshape(-1, dim)
 
 
-def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, points by centres."""
-    d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
-    return np.maximum(d2, 0.0)
-
-
 def _partial_scores(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """``|c|^2 - 2 c.x``, centres by points: squared distance less the point's own ``|x|^2``.
 
