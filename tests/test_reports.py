@@ -81,3 +81,20 @@ def test_receipt_totals_match_parser(spark, sf001):
     summary = receipts.raw_stage_summary(spark, sf001).first()
     assert summary.receipts == len(expected)
     assert summary.lines == sum(t[0] for t in expected.values())
+
+
+def test_exact_quantiles_small_and_bracketed(spark):
+    from tillscope.operators import reports
+
+    rng = np.random.default_rng(3)
+    data = {
+        "tiny": rng.integers(0, 5, 7).astype(float),
+        "mid": rng.normal(size=999),
+        "big": np.round(rng.exponential(size=60_000), 2),
+        "ties": np.repeat([1.0, 2.0, 3.0], 25_000),
+    }
+    rows = [(k, float(x)) for k, v in data.items() for x in v]
+    df = spark.createDataFrame(rows, "key string, value double")
+    got = {r.key: (r.q0, r.q1, r.q2) for r in reports.exact_quantiles(df, "key", [0.25, 0.5, 0.75]).collect()}
+    for key, values in data.items():
+        assert np.allclose(got[key], np.quantile(values, [0.25, 0.5, 0.75]), rtol=0, atol=1e-12), key

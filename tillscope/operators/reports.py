@@ -59,8 +59,8 @@ def describe_lines(clean: DataFrame) -> DataFrame:
 
     Text and flag columns are unpivoted to (column, value) and counted by
     value with map-side combining, so the most frequent value of a column is
-    found without gathering the column in one place. Numeric columns use
-    exact quartiles with linear interpolation, computed from value counts.
+    found without gathering the column in one place. Numeric columns get
+    exact quartiles with linear interpolation from :func:`exact_quantiles`.
     Times are described as seconds since 1970-01-01 wall-clock.
     """
     dtypes = dict(clean.dtypes)
@@ -120,8 +120,9 @@ def describe_lines(clean: DataFrame) -> DataFrame:
             mean.alias("mean"),
             F.min(v).alias("min"),
             F.max(v).alias("max"),
-            F.percentile(v, QUARTILES, F.coalesce(n, F.lit(0))).alias("q"),
         )
+        quartiles = exact_quantiles(numbers.filter(v.isNotNull()), "column_name", QUARTILES)
+        stats = stats.join(quartiles, "column_name", "left").withColumn("q", F.array("q0", "q1", "q2"))
         # One row per column: a bounded broadcast.
         spread = (
             counts.join(F.broadcast(stats.select("column_name", "mean", "count")), "column_name")
@@ -233,13 +234,13 @@ def unpivot_features(df: DataFrame, columns: list[str], key: str = "product_code
 
 def box_stats(long_values: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts per feature of ``(feature, value)`` rows."""
-    quart = long_values.groupBy("feature").agg(F.percentile("value", QUARTILES).alias("q"))
+    quart = exact_quantiles(long_values.filter(F.col("value").isNotNull()), "feature", QUARTILES)
     # One row per feature: bounded, so broadcasting it back is safe.
     fences = quart.select(
         "feature",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
@@ -282,3 +283,91 @@ def approx_distinct_receipts(clean: DataFrame, lg_config_k: int = 14) -> DataFra
     return clean.groupBy("product_code").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("transaction_uid", lg_config_k)).alias("receipts_estimate")
     )
+
+
+# ------------------------------------------------------- exact quantiles
+
+# Sketch accuracy used to bracket exact order statistics: a bracket spans
+# about 4 / QUANTILE_SKETCH_ACCURACY of the rows, so only the distinct values
+# of that narrow slice are ever gathered in one place.
+QUANTILE_SKETCH_ACCURACY = 10_000
+# Keys with fewer rows are ranked whole (at most this many values in one
+# task); from here on the bracket's margin is at least two ranks on each
+# side, covering the sketch's rank error and rounding.
+QUANTILE_BRACKET_MIN_ROWS = 2 * QUANTILE_SKETCH_ACCURACY
+
+
+def exact_quantiles(values: DataFrame, key: str, qs: list[float], accuracy: int = QUANTILE_SKETCH_ACCURACY) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per ``key``.
+
+    ``values``: ``key, value`` with non-null doubles. Returns ``key`` and
+    ``q0 .. q{len(qs)-1}``. Small keys are ranked whole. For large keys a
+    mergeable ``percentile_approx`` sketch (rank error at most 1/accuracy of
+    the rows) brackets each target rank between two values; rows below a
+    bracket are counted, and only the distinct values inside it are gathered
+    and ranked. No task ever holds a whole large column.
+    """
+    # One row per key: bounded, so broadcasting the key lists is safe.
+    sizes = values.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    small_keys = F.broadcast(sizes.filter(F.col("rows") < QUANTILE_BRACKET_MIN_ROWS).select(key))
+    large_keys = F.broadcast(sizes.filter(F.col("rows") >= QUANTILE_BRACKET_MIN_ROWS).select(key))
+    small = (
+        values.join(small_keys, key)
+        .groupBy(key)
+        .agg(F.percentile("value", qs).alias("q"))
+        .select(key, *[F.col("q")[i].alias(f"q{i}") for i in range(len(qs))])
+    )
+    large = _bracketed_quantiles(values.join(large_keys, key), key, qs, accuracy)
+    return small.unionByName(large)
+
+
+def _bracketed_quantiles(values: DataFrame, key: str, qs: list[float], accuracy: int) -> DataFrame:
+    """Exact quantiles of keys with at least ``QUANTILE_BRACKET_MIN_ROWS`` rows."""
+    margin = 2.0 / accuracy
+    probes = sorted({p for q in qs for p in (max(0.0, q - margin), q, min(1.0, q + margin))})
+    index = {p: i for i, p in enumerate(probes)}
+    sketch = values.groupBy(key).agg(
+        F.percentile_approx("value", probes, accuracy).alias("probe"), F.count(F.lit(1)).alias("rows")
+    )
+    brackets = []
+    for qi, q in enumerate(qs):
+        lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
+        lo = F.lit(float("-inf")) if lo_p == 0.0 else F.col("probe")[index[lo_p]]
+        hi = F.lit(float("inf")) if hi_p == 1.0 else F.col("probe")[index[hi_p]]
+        rank = (F.col("rows") - 1) * F.lit(q)
+        brackets.append(
+            F.struct(
+                F.lit(qi).alias("qi"),
+                lo.alias("lo"),
+                hi.alias("hi"),
+                F.floor(rank).alias("r_lo"),
+                F.ceil(rank).alias("r_hi"),
+                (rank - F.floor(rank)).alias("frac"),
+            )
+        )
+    # One row per key and quantile: a bounded broadcast.
+    bounds = sketch.select(key, F.explode(F.array(*brackets)).alias("b")).select(key, "b.*")
+    tagged = values.join(F.broadcast(bounds), key)
+    below = tagged.groupBy(key, "qi").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
+    inside = (
+        tagged.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+        .groupBy(key, "qi", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Cumulative counts over the bracket's distinct values only.
+    order = Window.partitionBy(key, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        inside.join(below, [key, "qi"])
+        .join(F.broadcast(bounds.select(key, "qi", "r_lo", "r_hi", "frac")), [key, "qi"])
+        .withColumn("upto", F.col("below") + F.sum("n").over(order))
+    )
+    # The value at 0-based rank r is the first whose cumulative count exceeds r.
+    picked = ranked.groupBy(key, "qi", "frac").agg(
+        F.min(F.when(F.col("upto") > F.col("r_lo"), F.col("value"))).alias("v_lo"),
+        F.min(F.when(F.col("upto") > F.col("r_hi"), F.col("value"))).alias("v_hi"),
+    )
+    result = picked.select(key, "qi", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v"))
+    return (
+        result.groupBy(key)
+        .agg(*[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"q{i}") for i in range(len(qs))])
+    )
