@@ -176,3 +176,31 @@ def test_extraction_has_no_shuffle(spark, tiny):
         F.lit("a.TXT").alias("source_file"), F.lit("a").alias("station"), "content"
     )
     assert "Exchange" not in physical_plan(extraction.extract_line_items(receipt_logs.decoded_files(files)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_redelivery_audit_matches_python(spark, folder):
+    from .conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    table = pq.read_table(f"{data_dir}/receipt_files.parquet").to_pylist()
+    by_path: dict[str, list] = {}
+    for r in table:
+        by_path.setdefault(r["path"], []).append(r)
+    expected = {}
+    for path, rows in by_path.items():
+        if len(rows) < 2:
+            continue
+        kept = max(rows, key=lambda r: (r["modification_time"], len(r["content"]), bytes(r["content"])))
+        expected[path] = (
+            len(rows),
+            len({bytes(r["content"]) for r in rows}),
+            kept["modification_time"].replace(tzinfo=None),
+            kept["length"],
+            all(bytes(kept["content"]).startswith(bytes(r["content"])) for r in rows),
+        )
+    got = {
+        r.path: (r.deliveries, r.distinct_contents, r.kept_time.replace(tzinfo=None), r.kept_length, r.earlier_are_prefixes)
+        for r in jobs.redelivered_file_versions(spark, data_dir).collect()
+    }
+    assert got == expected

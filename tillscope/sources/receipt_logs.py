@@ -107,17 +107,23 @@ def scan_receipt_logs(deliveries: DataFrame, check_not_empty: bool = True) -> Da
 
 
 def redelivered_file_versions(deliveries: DataFrame) -> DataFrame:
-    """Paths delivered more than once, and whether earlier copies prefix the kept one."""
-    per_path = deliveries.groupBy("path").agg(
+    """Paths delivered more than once, and whether earlier copies prefix the kept one.
+
+    Counts and the kept time and length come from keys and content digests
+    computed where the files are read; only the deliveries of repeated paths
+    are compared byte for byte.
+    """
+    keys = deliveries.select("path", "modification_time", "length", F.sha2("content", 256).alias("digest"))
+    per_path = keys.groupBy("path").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct(F.sha2("content", 256)).alias("distinct_contents"),
-        F.max(_version_key()).alias("v"),
+        F.count_distinct("digest").alias("distinct_contents"),
+        F.max(F.struct("modification_time", "length")).alias("kept"),
     )
     repeated = per_path.filter(F.col("deliveries") > 1)
-    kept = repeated.select("path", F.col("v.content").alias("kept_content"))
+    copies = deliveries.join(repeated.select("path"), "path", "left_semi")
+    kept = current_versions(copies).select("path", F.col("content").alias("kept_content"))
     prefix = (
-        deliveries.join(repeated.select("path"), "path", "left_semi")
-        .join(kept, "path")
+        copies.join(kept, "path")
         .groupBy("path")
         .agg(F.bool_and(F.startswith(F.col("kept_content"), F.col("content"))).alias("earlier_are_prefixes"))
     )
@@ -125,8 +131,8 @@ def redelivered_file_versions(deliveries: DataFrame) -> DataFrame:
         "path",
         "deliveries",
         "distinct_contents",
-        F.col("v.modification_time").alias("kept_time"),
-        F.col("v.length").alias("kept_length"),
+        F.col("kept.modification_time").alias("kept_time"),
+        F.col("kept.length").alias("kept_length"),
         "earlier_are_prefixes",
     )
 
