@@ -347,19 +347,16 @@ def _bracketed_quantiles(values: DataFrame, key: str, qs: list[float], accuracy:
         )
     # One row per key and quantile: a bounded broadcast.
     bounds = sketch.select(key, F.explode(F.array(*brackets)).alias("b")).select(key, "b.*")
-    tagged = values.join(F.broadcast(bounds), key)
-    below = tagged.groupBy(key, "qi").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    inside = (
-        tagged.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy(key, "qi", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    # One aggregation counts both: rows below a bracket share one slot at
+    # minus infinity, rows inside keep their value, rows above are dropped.
+    # The target ranks lie inside the bracket, so the slot is never picked.
+    tagged = values.join(F.broadcast(bounds), key).filter(F.col("value") <= F.col("hi"))
+    slot = F.when(F.col("value") < F.col("lo"), F.lit(float("-inf"))).otherwise(F.col("value"))
+    counted = tagged.groupBy(key, "qi", slot.alias("value")).agg(F.count(F.lit(1)).alias("n"))
     # Cumulative counts over the bracket's distinct values only.
     order = Window.partitionBy(key, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        inside.join(below, [key, "qi"])
-        .join(F.broadcast(bounds.select(key, "qi", "r_lo", "r_hi", "frac")), [key, "qi"])
-        .withColumn("upto", F.col("below") + F.sum("n").over(order))
+    ranked = counted.join(F.broadcast(bounds.select(key, "qi", "r_lo", "r_hi", "frac")), [key, "qi"]).withColumn(
+        "upto", F.sum("n").over(order)
     )
     # The value at 0-based rank r is the first whose cumulative count exceeds r.
     picked = ranked.groupBy(key, "qi", "frac").agg(

@@ -101,7 +101,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column description of the clean lines."""
-    return reports.describe_lines(clean_lines(spark, data_dir))
+    return reports.describe_lines(shared_clean_lines(spark, data_dir))
 
 
 def aggregate_products(spark: SparkSession, data_dir: str) -> DataFrame:
