@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: extraction, cleaning, features, reports and segmentation."""

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import pca, reports, scaling, segmentation, silhouette
-from ..schemas import CLUSTER_FEATURES, PRODUCT_FEATURE_COLUMNS
+from ..schemas import CLUSTER_FEATURES, PRODUCT_FEATURE_COLUMNS, PRODUCT_FEATURES_SCHEMA
 from ..session import read_table
 from ..sources.stages import conform, read_stage_table as read_stage
-from ..schemas import PRODUCT_FEATURES_SCHEMA
 
 # Number of segments for the single-k fit when none is given.
 DEFAULT_K = 4
@@ -174,11 +172,6 @@ def read_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.select(*PRODUCT_FEATURE_COLUMNS).orderBy(F.desc("total_revenue"), F.asc("product_code"))
 
 
-def scores_with_group(run: segmentation.Segmentation) -> DataFrame:
-    """The k scores of every group of a run."""
-    return run.scores.withColumn("k", F.col("k").cast(T.IntegerType()))
-
-
 def segment_k_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elbow and silhouette curve of each segment group of the segmented run."""
     return segmented_run(spark, data_dir).scores.orderBy("segment_group", "k")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,11 +33,6 @@ def stage_dir(spark: SparkSession, output_dir: str | None = None) -> str:
     return (output_dir or shared_dir(spark) + "/stages").rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared folder for one run's scratch data."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``, spread over the cluster's cores."""
     return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))

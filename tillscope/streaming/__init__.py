@@ -1,0 +1 @@
+"""Incremental and Structured Streaming ingestion of receipt-log deliveries."""
