@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.session import cut_lineage
+from tillscope.llm.storage import written
 
 BLOCK_CHARACTERS = 4_096
 
 
 def _numbered(distinct: DataFrame, columns: list[str]) -> DataFrame:
     """Give each distinct row an integer in sort order, and fix it against recomputation."""
-    return cut_lineage(distinct.orderBy(*columns).withColumn("name", F.monotonically_increasing_id()))
+    return written(distinct.orderBy(*columns).withColumn("name", F.monotonically_increasing_id()))
 
 
 def text_names(texts: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
@@ -32,12 +32,12 @@ def text_names(texts: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Da
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_characters}}}"), F.lit(0))
     blocks = texts.select("doc_id", F.posexplode(F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(cut)).alias("place", "block"))
     names = _numbered(blocks.select("block").distinct(), ["block"])
-    named = cut_lineage(blocks.join(names, "block").select("doc_id", "place", "name"))
+    named = written(blocks.join(names, "block").select("doc_id", "place", "name"))
     while named.agg(F.max("place")).first()[0]:
         side = lambda odd: F.max(F.when(F.col("place") % 2 == odd, F.col("name")))
         pairs = named.groupBy("doc_id", F.floor(F.col("place") / 2).alias("place")).agg(side(0).alias("left"), F.coalesce(side(1), F.lit(-1)).alias("right"))
         names = _numbered(pairs.select("left", "right").distinct(), ["left", "right"])
-        named = cut_lineage(pairs.join(names, ["left", "right"]).select("doc_id", "place", "name"))
+        named = written(pairs.join(names, ["left", "right"]).select("doc_id", "place", "name"))
     return named.select("doc_id", "name")
 
 
@@ -49,7 +49,7 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str | Column = "
     not null; other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("text"))
-    marks = cut_lineage(texts.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("checksum"), F.sha2("text", 256).alias("text_sha256")))
+    marks = written(texts.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("checksum"), F.sha2("text", 256).alias("text_sha256")))
     shared = marks.groupBy("size", "checksum").agg(F.count("*").alias("n")).where("n > 1").select("size", "checksum")
     suspects = marks.join(shared, ["size", "checksum"], "left_semi").select("doc_id")
     named = text_names(texts.join(suspects, "doc_id", "left_semi"))

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import components
+from tillscope.llm.storage import written
 from tillscope.llm.words import NOT_SPACE, mix, run_hashes, split_words, text_chunks
-from tillscope.session import cut_lineage
 
 FREQUENCY_SLOTS = 1 << 16
 """Slots of the shingle count sketch. Collisions change the order of shingles, never the result."""
@@ -106,7 +106,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, classes: np.ndarray, text: st
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int64()))], ["node", "shingles", "ranges"])
 
     found = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"), bit).mapInArrow(expand, "node long, shingles array<long>, ranges array<long>")
-    return cut_lineage(found.join(wanted, "node", "left_semi"))
+    return written(found.join(wanted, "node", "left_semi"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -130,7 +130,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
     links, spread = [], 1
     members = members.withColumn("turn", F.xxhash64("node"))
     while True:
-        members = cut_lineage(members)
+        members = written(members)
         if members.isEmpty():
             return reduce(DataFrame.union, links) if links else None
         pivots = members.groupBy("shingle", F.pmod("turn", F.lit(spread)).alias("part")).agg(F.min(F.struct("turn", "node", "n", "place", "label")).alias("p"))
@@ -139,7 +139,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
         near = (F.col("label") != F.col("p_label")) & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & ((100 + percent) * left >= percent * (F.col("n") + F.col("p_n")))
         met = members.join(pivots, "shingle").where(near)
         pairs = met.select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct()
-        links.append(cut_lineage(_similar(pairs, sets, percent)))
+        links.append(written(_similar(pairs, sets, percent)))
         labels = components(reduce(DataFrame.union, links))
         rest = members.join(pivots.select("shingle", F.col("p_node").alias("node")), ["shingle", "node"], "left_anti").drop("label")
         rest = rest.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -158,13 +158,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_
     other columns are ignored.
     """
     classes = frequency_classes(docs, text, shingle_words)
-    profiles = cut_lineage(shingle_sets(docs, classes, text, doc_id, shingle_words, percent))
+    profiles = written(shingle_sets(docs, classes, text, doc_id, shingle_words, percent))
     marks = ["mark1", "mark2", "n"]
-    groups = cut_lineage(profiles.where("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node")))
+    groups = written(profiles.where("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node")))
     prefixes = profiles.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     places = prefixes.select(F.col("doc_id").alias("node"), "n", F.posexplode("prefix").alias("place", "shingle"))
     common = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
-    members = cut_lineage(places.join(common, "shingle").withColumn("label", F.col("node")))
+    members = written(places.join(common, "shingle").withColumn("label", F.col("node")))
     sets = _full_sets(docs, members.select("node").distinct(), classes, text, doc_id, shingle_words)
     links = _links(members, sets, percent)
     named = groups
