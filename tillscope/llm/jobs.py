@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, token_files, warc
+from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, text_scores, token_files, warc
 from tillscope.llm.storage import fresh_folder, written
 from tillscope.llm.subwords import tokenizer_folder
 
@@ -94,3 +94,11 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from nine tenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = text_scores.score_texts(docs, docs.where(~held_out), os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
+    return scores.withColumn("held_out", held_out)
