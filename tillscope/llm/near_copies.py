@@ -1,6 +1,6 @@
 """Near copies by an exact Jaccard join on word shingles, without emitting all pairs.
 
-Shingles are ordered by how frequent they are in the corpus, rarest first. Two
+Shingles are ordered by how many texts share them, rare ones first. Two
 sets that are similar enough must then share one of the first few shingles of
 each (prefix filter), be of similar size (length filter), and have enough
 shingles left from the shared one on (positional filter). Counts of the shingles
@@ -16,11 +16,12 @@ between different texts is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,14 @@ from tillscope.llm.components import components
 from tillscope.llm.storage import written
 from tillscope.llm.words import NOT_SPACE, mix, run_hashes, split_words, text_chunks
 
-FREQUENCY_SLOTS = 1 << 16
-"""Slots of the shingle count sketch. Collisions change the order of shingles, never the result."""
+ORDER_BITS = 1 << 27
+"""Bits that mark frequent shingles. Collisions change the order of shingles, never the result."""
+
+FREQUENT_SHINGLES = 1 << 23
+"""Most shingles that are marked, the most frequent ones, so few bits collide."""
+
+BLOCK_SHINGLES = 1 << 22
+"""Repeats are counted among so many shingles of a task at a time."""
 
 FILTER_BITS = 1 << 23
 """Bits of the filter that keeps texts without a candidate from being shingled twice."""
@@ -46,38 +53,66 @@ def _shingles(text_column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarra
             yield chunk.first + row, runs[start : end - size + 1] if end - start >= size else run_hashes(words.hashes[start:end], max(1, end - start))
 
 
-def frequency_classes(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """By sketch slot, how many times as frequent its shingles are as usual, as a power of two up to 15."""
+def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
+    """Bits of the shingles that different texts share most, told by their fingerprints' top bits.
+
+    Every task counts in how many of its texts a shingle occurs, leaving out exact
+    copies; the counts above one are added up over all tasks.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_SLOTS, np.int64)
+        held, texts, total = [], set(), 0
         for batch in batches:
-            for chunk in text_chunks(batch.column(0)):
-                runs = run_hashes(split_words(chunk, NOT_SPACE).hashes, size)
-                total += np.bincount((runs >> np.uint64(48)).astype(np.int64), minlength=FREQUENCY_SLOTS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-    counts = docs.select(F.col(text).cast("string")).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(FREQUENCY_SLOTS)
-    total[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    return np.clip(np.log2((total + 8) / (np.median(total) + 8)), 0, 15).astype(np.uint64)
-
-
-def _ordered_set(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Distinct shingles as 63-bit integers whose order is rarest first."""
-    ranked = (classes[(shingles >> np.uint64(48)).astype(np.int64)] << np.uint64(59)) | (shingles & np.uint64((1 << 59) - 1))
-    return np.unique(ranked)
-
-
-def shingle_sets(docs: DataFrame, classes: np.ndarray, text: str, doc_id: str, size: int, percent: int) -> DataFrame:
+            for _, shingles in _shingles(batch.column(0), size):
+                mark = (len(shingles), int(shingles.sum(dtype=np.uint64)))
+                if mark not in texts:
+                    texts.add(mark)
+                    held.append(np.unique(shingles))
+                    total += len(shingles)
+                if total >= BLOCK_SHINGLES:
+                    yield _repeated(held)
+                    held, texts, total = [], set(), 0
+        if held:
+            yield _repeated(held)
+
+    counts = written(docs.select(F.col(text).cast("string")).mapInArrow(count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")))
+    sizes = counts.groupBy("n").agg(F.count("*").alias("slots")).orderBy(F.desc("n")).toArrow()
+    fits = int((np.cumsum(sizes["slots"].to_numpy()) <= FREQUENT_SHINGLES).sum())
+    least = sizes["n"][fits - 1].as_py() if fits else 1 << 62
+    word = F.shiftright("slot", 5)
+    words = counts.where(F.col("n") >= least).groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1, slot & 31))").alias("bits")).toArrow()
+    marks = np.zeros(ORDER_BITS // 32, np.uint32)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint32)
+    return marks
+
+
+def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """The shingles that several of the sets have, by their slot, with the number of sets."""
+    shingles = np.sort(np.concatenate(sets))
+    starts = np.flatnonzero(np.diff(shingles, prepend=shingles[:1] - np.uint64(1)))
+    counts = np.diff(np.append(starts, len(shingles)))
+    return pa.RecordBatch.from_arrays([pa.array(_slot(shingles[starts[counts > 1]]).astype(np.int32)), pa.array(counts[counts > 1].astype(np.int32))], ["slot", "n"])
+
+
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(65 - ORDER_BITS.bit_length())).astype(np.int64)
+
+
+def _ordered_set(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Distinct shingles as 63-bit integers, those that many texts share last."""
+    slot = _slot(shingles)
+    last = (frequent[slot >> 5] >> (slot & 31).astype(np.uint32)) & np.uint32(1)
+    return np.unique((last.astype(np.uint64) << np.uint64(62)) | (shingles & np.uint64((1 << 62) - 1)))
+
+
+def shingle_sets(docs: DataFrame, frequent: Broadcast, text: str, doc_id: str, size: int, percent: int) -> DataFrame:
     """Per document the size, a 128-bit signature and the prefix of its shingle set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, first, second, prefixes = [], [], [], []
             for _, shingles in _shingles(batch.column(1), size):
-                ranked = _ordered_set(shingles, classes)
+                ranked = _ordered_set(shingles, frequent.value)
                 n = len(ranked)
                 sizes.append(n)
                 first.append(int(mix(ranked).sum(dtype=np.uint64).view(np.int64)))
@@ -89,8 +124,9 @@ def shingle_sets(docs: DataFrame, classes: np.ndarray, text: str, doc_id: str, s
     return columns.mapInArrow(profile, "doc_id long, n long, mark1 long, mark2 long, prefix array<long>")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, classes: np.ndarray, text: str, doc_id: str, size: int) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, frequent: Broadcast, text: str, doc_id: str, size: int) -> DataFrame:
     """Whole shingle sets, and their counts by range, of the documents listed in ``wanted`` (column node)."""
+    wanted = written(wanted)
     bit = F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(FILTER_BITS))
     bits = wanted.select(F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)).alias("bit")).distinct().toArrow()["bit"].to_numpy()
     passed = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -101,7 +137,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, classes: np.ndarray, text: st
         for batch in batches:
             at = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
-            sets = [_ordered_set(shingles, classes) for _, shingles in _shingles(batch.column(1), size)]
+            sets = [_ordered_set(shingles, frequent.value) for _, shingles in _shingles(batch.column(1), size)]
             ranges = [np.bincount((mix(x) >> np.uint64(59)).astype(np.int64), minlength=SUFFIX_RANGES) for x in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int64()))], ["node", "shingles", "ranges"])
 
@@ -121,31 +157,35 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.join(side("shingles", "a", "left"), "a").join(side("shingles", "b", "right"), "b").where((100 + percent) * overlap >= percent * (n_a + n_b)).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links that connect all similar sets, given where each set (node) stands at its prefix shingles.
+def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
+    """The components of all similar sets, given where each set (node) stands at its prefix shingles.
 
-    In every step the sets with the lowest hash at each shingle are held against all
-    others there that are not yet in their component, and are then done with.
+    In every step a few sets at each shingle, those with the lowest hashes, are held
+    against all others there that are not yet in their component, and are then done
+    with. ``full_sets`` gives the whole sets of some nodes. None without any link.
     """
-    links, spread = [], 1
-    members = members.withColumn("turn", F.xxhash64("node"))
-    while True:
-        members = written(members)
-        if members.isEmpty():
-            return reduce(DataFrame.union, links) if links else None
-        pivots = members.groupBy("shingle", F.pmod("turn", F.lit(spread)).alias("part")).agg(F.min(F.struct("turn", "node", "n", "place", "label")).alias("p"))
+    sets, links, labels, pivots_each = None, [], None, 4
+    members = written(members.withColumn("turn", F.xxhash64("node")).withColumn("label", F.col("node")))
+    while not members.isEmpty():
+        pivots = members.groupBy("shingle", F.pmod("turn", F.lit(pivots_each)).alias("part")).agg(F.min(F.struct("turn", "node", "n", "place", "label")).alias("p"))
         pivots = pivots.select("shingle", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("turn", "node", "n", "place", "label")])
         left = F.least(F.col("n") - F.col("place"), F.col("p_n") - F.col("p_place"))
         near = (F.col("label") != F.col("p_label")) & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & ((100 + percent) * left >= percent * (F.col("n") + F.col("p_n")))
         met = members.join(pivots, "shingle").where(near)
-        pairs = met.select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct()
-        links.append(written(_similar(pairs, sets, percent)))
-        labels = components(reduce(DataFrame.union, links))
-        rest = members.join(pivots.select("shingle", F.col("p_node").alias("node")), ["shingle", "node"], "left_anti").drop("label")
-        rest = rest.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        pairs = written(met.select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct())
+        if not pairs.isEmpty():
+            nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            new = full_sets(nodes if sets is None else nodes.join(sets, "node", "left_anti"))
+            sets = new if sets is None else sets.union(new)
+            links.append(written(_similar(pairs, sets, percent)))
+            labels = components(reduce(DataFrame.union, links))
+        rest = members.join(pivots.select("shingle", F.col("p_node").alias("node")), ["shingle", "node"], "left_anti")
+        if labels is not None:
+            rest = rest.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         apart = rest.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-        members = rest.join(apart, "shingle", "left_semi").select("shingle", "node", "n", "place", "turn", "label")
-        spread *= 8
+        members = written(rest.join(apart, "shingle", "left_semi").select("shingle", "node", "n", "place", "turn", "label"))
+        pivots_each *= 16
+    return labels
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,17 +197,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_
     has no shingles and links with nothing. Ids must be distinct and not null;
     other columns are ignored.
     """
-    classes = frequency_classes(docs, text, shingle_words)
-    profiles = written(shingle_sets(docs, classes, text, doc_id, shingle_words, percent))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, shingle_words))
+    profiles = written(shingle_sets(docs, frequent, text, doc_id, shingle_words, percent))
     marks = ["mark1", "mark2", "n"]
     groups = written(profiles.where("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node")))
     prefixes = profiles.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     places = prefixes.select(F.col("doc_id").alias("node"), "n", F.posexplode("prefix").alias("place", "shingle"))
     common = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
-    members = written(places.join(common, "shingle").withColumn("label", F.col("node")))
-    sets = _full_sets(docs, members.select("node").distinct(), classes, text, doc_id, shingle_words)
-    links = _links(members, sets, percent)
+    labels = _labels(places.join(common, "shingle"), lambda nodes: _full_sets(docs, nodes, frequent, text, doc_id, shingle_words), percent)
     named = groups
-    if links is not None:
-        named = groups.join(components(links), "node", "left").withColumn("node", F.coalesce("label", "node"))
+    if labels is not None:
+        named = groups.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node"))
     return profiles.select("doc_id", *marks).join(named.select(*marks, "node"), marks, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("node", "doc_id").alias("component_id"))
