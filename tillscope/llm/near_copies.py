@@ -164,7 +164,7 @@ def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], per
     against all others there that are not yet in their component, and are then done
     with. ``full_sets`` gives the whole sets of some nodes. None without any link.
     """
-    sets, links, labels, pivots_each = None, [], None, 4
+    sets, links, labels, pivots_each = None, [], None, 1
     members = written(members.withColumn("turn", F.xxhash64("node")).withColumn("label", F.col("node")))
     while not members.isEmpty():
         pivots = members.groupBy("shingle", F.pmod("turn", F.lit(pivots_each)).alias("part")).agg(F.min(F.struct("turn", "node", "n", "place", "label")).alias("p"))
@@ -174,7 +174,7 @@ def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], per
         met = members.join(pivots, "shingle").where(near)
         pairs = written(met.select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct())
         if not pairs.isEmpty():
-            nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
             new = full_sets(nodes if sets is None else nodes.join(sets, "node", "left_anti"))
             sets = new if sets is None else sets.union(new)
             links.append(written(_similar(pairs, sets, percent)))
@@ -203,7 +203,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_
     groups = written(profiles.where("n > 0").groupBy(*marks).agg(F.min("doc_id").alias("node")))
     prefixes = profiles.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     places = prefixes.select(F.col("doc_id").alias("node"), "n", F.posexplode("prefix").alias("place", "shingle"))
-    common = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
+    common = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     labels = _labels(places.join(common, "shingle"), lambda nodes: _full_sets(docs, nodes, frequent, text, doc_id, shingle_words), percent)
     named = groups
     if labels is not None:
