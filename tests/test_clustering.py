@@ -8,17 +8,35 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillscope.operators import cleaning, features, pca, scaling, segmentation, silhouette
+from tillscope.operators import pca, scaling, segmentation, silhouette
 from tillscope.plans import clusters
 from tillscope.schemas import CLUSTER_FEATURES
 
-from .fixtures import SIX_ROWS, SIX_SCHEMA
+# Made-up products: three that sell a lot, three that hardly sell, and two excise goods.
+VOLUMES = {"A": 900, "B": 1100, "C": 1000, "D": 4, "E": 6, "F": 5, "X": 50, "Y": 70}
 
 
 @pytest.fixture(scope="module")
-def six_products(spark):
-    clean = cleaning.clean_transactions(spark.createDataFrame(SIX_ROWS, SIX_SCHEMA))
-    return features.product_features(clean).cache()
+def few_products(spark):
+    rows = []
+    for i, (code, units) in enumerate(VOLUMES.items()):
+        values = [units, units * 1000.0 + i, 1000.0 + 7 * i, max(1, units // 3), 3.0 + i / 10, 0.1 * (i % 3), 0.2 + i / 50, 0.5 + (i * i % 5) / 10]
+        rows.append((code, code in "XY", *map(float, values)))
+    names = ", ".join(f"{c} double" for c in CLUSTER_FEATURES)
+    return spark.createDataFrame(rows, f"product_code string, is_excise boolean, {names}").cache()
+
+
+def scaled_matrix(products) -> tuple[list[str], np.ndarray]:
+    """Codes and z-scores of log1p features, by NumPy."""
+    rows = sorted(products.collect(), key=lambda r: r.product_code)
+    x = np.log1p(np.array([[r[c] for c in CLUSTER_FEATURES] for r in rows]))
+    return [r.product_code for r in rows], (x - x.mean(0)) / np.where(x.std(0) == 0, 1, x.std(0))
+
+
+def best_two_parts(x: np.ndarray) -> tuple[float, np.ndarray]:
+    """Least inertia of any split in two, by trying all."""
+    splits = (np.array((0, *rest)) for rest in itertools.product([0, 1], repeat=len(x) - 1) if any(rest))
+    return min(((sum(((x[lab == c] - x[lab == c].mean(0)) ** 2).sum() for c in (0, 1)), lab.tolist()) for lab in splits))
 
 
 def partition(labels_rows) -> set[frozenset]:
@@ -42,46 +60,57 @@ def np_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
     return float(np.mean(s))
 
 
-def test_z_scores_of_p1(six_products):
-    points = {r.product_code: r.scaled for r in scaling.scale_features(six_products).points.collect()}
-    expected = [1.106341, -0.244003, 1.414214, -0.791270, 0.432050, -0.722170, 0, 0]
-    assert points["P1"] == pytest.approx(expected, abs=1e-6)
-    matrix = np.array(list(points.values()))
-    assert np.allclose(matrix.mean(0), 0, atol=1e-12)
+def test_scaling_matches_numpy(few_products):
+    codes, x = scaled_matrix(few_products)
+    points = {r.product_code: r.scaled for r in scaling.scale_features(few_products).points.collect()}
+    assert np.allclose([points[c] for c in codes], x, atol=1e-12)
 
 
-def test_all_products_pick_two_segments(six_products):
-    run = segmentation.run_segmentation(six_products, by_excise=False)
+def test_sweep_scores_and_labels_match_brute_force(few_products):
+    codes, x = scaled_matrix(few_products)
+    run = segmentation.run_segmentation(few_products, by_excise=False)
     scores = {r.k: r for r in run.scores.collect()}
-    assert sorted(scores) == [2, 3, 4, 5]
-    assert scores[2].silhouette == pytest.approx(0.267574, abs=1e-6)
-    assert scores[2].inertia == pytest.approx(20.113488, abs=1e-5)
-    assert scores[3].inertia == pytest.approx(10.229463, abs=1e-5)
-    assert run.chosen == {"all": 2}
-    assert partition(run.labels.collect()) == {frozenset({"P2"}), frozenset({"P1", "P3", "P4", "P5", "P6"})}
-    inertia = [scores[k].inertia for k in sorted(scores)]
-    assert inertia == sorted(inertia, reverse=True)
-
-
-def test_segmented_run(six_products):
-    run = segmentation.run_segmentation(six_products, by_excise=True)
-    assert run.chosen == {"general": 3, "excise": 1}
+    assert sorted(scores) == [2, 3, 4, 5, 6, 7]
+    inertia, split = best_two_parts(x)
+    assert scores[2].inertia == pytest.approx(inertia)
+    assert scores[2].silhouette == pytest.approx(np_silhouette(x, np.array(split)))
+    best = min(scores, key=lambda k: (-scores[k].silhouette, k))
+    assert run.chosen == {"all": best} and segmentation.select_optimal_k(run.scores).first().k == best
+    labels = {r.product_code: r.cluster for r in run.labels.collect()}
+    assert np_silhouette(x, np.array([labels[c] for c in codes])) == pytest.approx(scores[best].silhouette)
+    sizes = [(r.cluster, r.n_products) for r in segmentation.cluster_sizes(run.labels).collect()]
+    assert sizes == [(c, list(labels.values()).count(c)) for c in range(best)]
+    for centre in run.centres.collect():
+        members = x[[labels[c] == centre.cluster for c in codes]]
+        assert np.allclose(centre.centroid, members.mean(0)) and centre.n_products == len(members)
+        assert centre.inertia == pytest.approx(((members - members.mean(0)) ** 2).sum(), abs=1e-9)
+
+
+def test_excise_goods_are_segmented_apart(few_products):
+    run = segmentation.run_segmentation(few_products, by_excise=True)
     labels = run.labels.collect()
     general = [r for r in labels if r.segment_group == "general"]
-    assert partition(general) == {frozenset({"P1", "P6"}), frozenset({"P3"}), frozenset({"P4", "P5"})}
-    assert {r.cluster for r in general} == {0, 1, 2}
-    assert [r.cluster for r in labels if r.segment_group == "excise"] == [3]
-    gscores = {r.k: r.silhouette for r in run.scores.collect() if r.segment_group == "general"}
-    assert gscores[3] == pytest.approx(0.304955, abs=1e-6)
-    prof = segmentation.profiles(six_products, run.labels, with_group=True).collect()
-    assert sum(r.revenue_share for r in prof) == pytest.approx(1.0)
-    assert sum(r.n_products for r in prof) == 6
+    assert partition(general) == {frozenset("ABC"), frozenset("DEF")} and run.chosen == {"general": 2, "excise": 1}
+    assert {r.product_code: r.cluster for r in labels if r.segment_group == "excise"} == {"X": 2, "Y": 2}
+
+
+def test_stored_run_labels_old_and_new_products(few_products):
+    run = segmentation.run_segmentation(few_products, by_excise=True)
+    again = segmentation.assign_products(few_products, run.labels, run.centres, run.stats)
+    expected = {r.product_code: r.cluster for r in run.labels.collect()}
+    assert {r.product_code: r.cluster for r in again.collect()} == expected
+    new = few_products.where("product_code in ('B', 'E', 'X')").withColumn("product_code", F.concat(F.lit("new "), "product_code"))
+    found = {r.product_code: r.cluster for r in segmentation.assign_products(new, run.labels, run.centres, run.stats).collect()}
+    assert found == {f"new {c}": expected[c] for c in "BEX"}
 
 
-def test_pca_ratios(six_products):
-    points = scaling.scale_features(six_products).points
-    ratios = pca.fit_components(points, 8).explained_variance_ratio
-    assert ratios[:2] == pytest.approx([0.593614, 0.280477], abs=1e-6)
+def test_fit_with_as_many_clusters_as_products_or_more(spark, few_products):
+    assert len(partition(segmentation.fit_k(few_products, k=8).collect())) == 8
+    assert len(partition(segmentation.fit_k(few_products, k=11).collect())) == 8
+    repeated = few_products.withColumn("copy", F.explode(F.array(F.lit("1"), F.lit("2"), F.lit("3")))).where("product_code in ('A', 'D', 'X')")
+    repeated = repeated.withColumn("product_code", F.concat("product_code", "copy"))
+    parts = partition(segmentation.fit_k(repeated, k=5, max_iter=20).collect())
+    assert parts == {frozenset(f"{c}{i}" for i in "123") for c in "ADX"}
 
 
 def test_invalid_features_are_refused(spark):
@@ -150,19 +179,3 @@ def test_silhouette_matches_brute_force(spark, sf001):
     exact = silhouette.sampled_silhouette(labelled, target=len(rows), block_size=64).first()
     assert exact.sampled_products == len(rows)
     assert exact.silhouette_estimate == pytest.approx(expected, abs=1e-9)
-
-
-def test_brute_force_two_partition_optimum(six_products):
-    points = {r.product_code: np.array(r.scaled) for r in scaling.scale_features(six_products).points.collect()}
-    codes = sorted(points)
-    x = np.array([points[c] for c in codes])
-    best = None
-    for mask in itertools.product([0, 1], repeat=len(codes)):
-        lab = np.array(mask)
-        if lab.min() == lab.max():
-            continue
-        inertia = sum(((x[lab == c] - x[lab == c].mean(0)) ** 2).sum() for c in (0, 1))
-        if best is None or inertia < best[0]:
-            best = (inertia, lab)
-    assert best[0] == pytest.approx(20.113488, abs=1e-5)
-    assert np_silhouette(x, best[1]) == pytest.approx(0.267574, abs=1e-6)

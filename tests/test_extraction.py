@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tillscope.operators import extraction
 from tillscope.plans import receipts as jobs
-from tillscope.schemas import LINE_COLUMNS, RECEIPT_FILES_SCHEMA
+from tillscope.schemas import RECEIPT_FILES_SCHEMA
 from tillscope.sources import receipt_logs
 
-from . import line_by_line_parser
-from .compare import assert_same_rows
+from .sales import random_log
 
 T0 = dt.datetime(2025, 3, 9, 1, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -149,15 +148,32 @@ def test_versions_extensions_and_missing(spark):
         receipt_logs.scan_receipt_logs(listing(spark, files[2:]))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_line_by_line_parser(spark, folder):
-    from .conftest import data_root
+def test_rendered_receipts_are_extracted_again(spark):
+    logs = {f"{station:02d}-20250308.TXT": random_log(station) for station in range(1, 9)}
+    found: dict[str, list] = {name: [] for name in logs}
+    for r in extract(spark, [(f"file:/x/{name}", text.encode(), T0) for name, (text, _) in logs.items()]).collect():
+        found[r.source_file].append((r.transaction_id, r.product_code, r.product_name, r.quantity, r.line_total, r.line_discount, r.is_excise))
+    for name, (_, lines) in logs.items():
+        assert sorted(found[name]) == sorted(lines)
 
-    data_dir = f"{data_root()}/{folder}"
-    table = pq.read_table(f"{data_dir}/receipt_files.parquet").to_pylist()
-    expected = [tuple(r[c] for c in LINE_COLUMNS) for r in line_by_line_parser.raw_stage(table)]
-    got = jobs.raw_lines(receipt_logs.scan_receipt_logs(jobs.deliveries(spark, data_dir))).collect()
-    assert_same_rows(got, expected)
+
+def test_many_superseded_and_tied_deliveries(spark):
+    # Of 300 made-up paths each is delivered three times; half of them tie on time and length.
+    files = []
+    for i in range(300):
+        last = T0 if i % 2 else T0 - dt.timedelta(hours=1)
+        files += [(f"file:/x/{i}-20250308.TXT", body, when) for body, when in ((b"a", T0 - dt.timedelta(days=1)), (b"bb", last), (b"cc", T0))]
+    kept = receipt_logs.scan_receipt_logs(listing(spark, files)).collect()
+    assert len(kept) == 300 and {bytes(r.content) for r in kept} == {b"cc"}
+
+
+def test_a_run_without_lines_leaves_the_stage_as_it_was(spark, scratch_dir):
+    good = receipt_logs.scan_receipt_logs(listing(spark, [("file:/x/07-20250308.TXT", EDGE_LOG.encode(), T0)]))
+    empty = receipt_logs.scan_receipt_logs(listing(spark, [("file:/x/07-20250308.TXT", b"no sale", T0)]))
+    assert jobs.write_raw_stage(good, f"{scratch_dir}/raw").count() == 6
+    with pytest.raises(ValueError, match="no product line"):
+        jobs.write_raw_stage(empty, f"{scratch_dir}/raw")
+    assert spark.read.parquet(f"{scratch_dir}/raw").count() == 6
 
 
 def physical_plan(df) -> str:
@@ -168,10 +184,6 @@ def physical_plan(df) -> str:
 
 
 def test_extraction_has_no_shuffle(spark, tiny):
-    # Versions are ranked on keys; superseded deliveries leave through a
-    # broadcast anti-join, so the scan of contents feeds extraction directly.
-    plan = physical_plan(jobs.extract_line_items(spark, tiny))
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     files = spark.read.parquet(f"{tiny}/receipt_files.parquet").select(
         F.lit("a.TXT").alias("source_file"), F.lit("a").alias("station"), "content"
     )

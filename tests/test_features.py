@@ -8,63 +8,39 @@ import pytest
 
 from tillscope.operators import cleaning, features
 
-from .fixtures import SIX_ROWS, SIX_SCHEMA, THURSDAY, temporal_rows
+from .sales import APRIL, LINE_SCHEMA, LINES
 
 
 @pytest.fixture(scope="module")
-def six(spark):
-    return spark.createDataFrame(SIX_ROWS, SIX_SCHEMA)
-
-
-def test_six_product_features(spark, six):
-    clean = cleaning.clean_transactions(six)
-    rows = features.product_features(clean).collect()
-    assert [r.product_code for r in rows] == ["P2", "P4", "P5", "P1", "P6", "P3"]
-    by = {r.product_code: r for r in rows}
-    p1 = by["P1"]
-    assert (p1.total_quantity_sold, p1.total_revenue, p1.transaction_count) == (8, 8000, 2)
-    assert p1.average_price == 1000 and p1.revenue_per_transaction == 4000
-    p2 = by["P2"]
-    assert p2.discount_frequency == 0.5 and p2.average_discount == 1000 and p2.average_price == 49000
-    for r in rows:
-        assert r.active_days == 1 and r.monthly_cv == 0 and r.recency_days == 0 and r.weekend_ratio == 0
-        assert r.sales_frequency_per_day == r.transaction_count
-    assert all(v is not None for r in rows for v in r)
-
-
-def test_temporal_features(spark):
-    df = spark.createDataFrame(temporal_rows(), SIX_SCHEMA)
-    by = {r.product_code: r for r in features.product_features(cleaning.clean_transactions(df)).collect()}
-    assert by["P1"].active_days == 3 and by["P2"].active_days == 1
-    assert by["P1"].monthly_cv == pytest.approx(1 / 3)
-    assert by["P2"].monthly_cv == 0
-    assert by["P1"].recency_days == 0 and by["P2"].recency_days == 35
-    assert by["P1"].weekend_ratio == pytest.approx(8 / 15) and by["P2"].weekend_ratio == 0
-    assert by["P1"].sales_frequency_per_day == pytest.approx(0.75)
-    assert by["P2"].sales_frequency_per_day == pytest.approx(0.25)
-
-
-def test_dirty_copies_are_counted_once_each(spark):
-    first = SIX_ROWS[0]
-    dirty = SIX_ROWS + [
-        first,
-        first[:2] + (0,) + first[3:],
-        first[:3] + (-1,) + first[4:],
-        first[:8] + (dt.datetime(2024, 12, 27, 9, 0, 0),),
-    ]
-    report = cleaning.cleaning_report(spark.createDataFrame(dirty, SIX_SCHEMA)).first()
-    assert report.duplicates_removed == 1
-    assert report.invalid_quantity_removed == 1
-    assert report.invalid_price_removed == 1
-    assert report.out_of_scope_year_removed == 1
-    assert report.rows_in == report.rows_out + sum(report[c] for c in cleaning.CLEANING_REPORT_COLUMNS[1:6])
+def sales(spark):
+    return spark.createDataFrame(LINES, LINE_SCHEMA)
+
+
+def test_product_features_worked_out_by_hand(sales):
+    rows = features.product_features(cleaning.clean_transactions(sales)).collect()
+    assert [r.product_name for r in rows] == ["RICE 5KG", "CIGARS", "MATCHES"]
+    rice, cigars, matches = rows
+    assert (rice.total_quantity_sold, rice.total_revenue, rice.transaction_count, rice.active_days) == (8, 475000, 3, 3)
+    assert rice.average_price == 59375 and rice.monthly_cv == pytest.approx(1 / 4)  # 3 units, then 5
+    assert rice.discount_frequency == pytest.approx(1 / 3) and rice.average_discount == pytest.approx(5000 / 3)
+    assert (rice.weekend_ratio, rice.recency_days, rice.sales_frequency_per_day) == (0.25, 0, 1)
+    assert (cigars.transaction_count, cigars.average_quantity_per_transaction, cigars.revenue_per_transaction) == (1, 3, 90000)
+    assert (cigars.is_excise, cigars.recency_days, cigars.weekend_ratio, cigars.monthly_cv) == (True, 35, 0, 0)
+    assert (matches.recency_days, matches.weekend_ratio) == (37, 1)
+    assert matches.sales_frequency_per_day == pytest.approx(1 / 3)
+
+
+def test_each_removed_line_counts_against_one_step(spark):
+    rice = dict(zip([c.split()[0] for c in LINE_SCHEMA.split(", ")], LINES[0], strict=True))
+    wrong = [rice, rice | {"quantity": 0}, rice | {"line_total": -5}, rice | {"product_name": " "}, rice | {"transaction_datetime": APRIL.replace(year=2026)}]
+    report = cleaning.cleaning_report(spark.createDataFrame(LINES + [tuple(r.values()) for r in wrong], LINE_SCHEMA)).first()
+    assert (report.rows_in, report.rows_out) == (11, 6)
+    assert [report[c] for c in cleaning.CLEANING_REPORT_COLUMNS[1:6]] == [1] * 5
 
 
-def test_cleaning_is_idempotent(spark, six):
-    once = cleaning.clean_transactions(six)
-    twice = cleaning.clean_transactions(once)
-    assert once.count() == twice.count() == len(SIX_ROWS)
-    assert once.exceptAll(twice).count() == 0
+def test_cleaning_clean_lines_changes_nothing(sales):
+    once = cleaning.clean_transactions(sales)
+    assert once.count() == len(LINES) and once.exceptAll(cleaning.clean_transactions(once)).isEmpty()
 
 
 def test_flag_spellings(spark):
@@ -90,10 +66,10 @@ def test_text_coercion(spark):
     assert [r.transaction_datetime for r in got] == [dt.datetime(2025, 2, 28, 10), None, None, None, None]
 
 
-def test_year_is_judged_by_receipt_time_in_any_time_zone(spark, six):
+def test_year_is_judged_by_receipt_time_in_any_time_zone(spark):
     late = spark.createDataFrame(
-        [SIX_ROWS[0][:8] + (dt.datetime(2025, 1, 1, 0, 30),), SIX_ROWS[0][:8] + (dt.datetime(2024, 12, 31, 23, 30),)],
-        SIX_SCHEMA,
+        [LINES[0][:8] + (dt.datetime(2025, 1, 1, 0, 30),), LINES[0][:8] + (dt.datetime(2024, 12, 31, 23, 30),)],
+        LINE_SCHEMA,
     )
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
@@ -102,4 +78,3 @@ def test_year_is_judged_by_receipt_time_in_any_time_zone(spark, six):
             assert cleaning.filter_analysis_year(cleaning.coerce_transaction_types(late)).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert THURSDAY.year == 2025

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tillscope.operators import pca, scaling
 from tillscope.plans import clusters, lines, receipts
 from tillscope.schemas import CLUSTER_FEATURES
+from tillscope.sources import receipt_logs
 
-from . import line_by_line_parser
 
 
 def test_distinct_receipt_estimates_within_bounds(spark, sf001):
@@ -67,15 +66,14 @@ def test_pca_matches_numpy(spark, sf001):
     assert ratios[:2] == pytest.approx((values[order[:2]] / values.sum()).tolist(), abs=1e-9)
 
 
-def test_receipt_totals_match_parser(spark, sf001):
-    table = pq.read_table(f"{sf001}/receipt_files.parquet").to_pylist()
+def test_receipt_totals_add_up_the_lines(spark, sf001):
     expected: dict[str, list] = {}
-    for r in line_by_line_parser.raw_stage(table):
-        t = expected.setdefault(r["transaction_uid"], [0, 0, 0, 0])
+    for r in receipts.raw_lines(receipt_logs.scan_receipt_logs(receipts.deliveries(spark, sf001))).collect():
+        t = expected.setdefault(r.transaction_uid, [0, 0, 0, 0])
         t[0] += 1
-        t[1] += r["quantity"]
-        t[2] += r["line_total"]
-        t[3] += r["line_discount"]
+        t[1] += r.quantity
+        t[2] += r.line_total
+        t[3] += r.line_discount
     got = {r.transaction_uid: [r.lines, r.quantity, r.revenue, r.discount] for r in receipts.receipt_totals(spark, sf001).collect()}
     assert got == expected
     summary = receipts.raw_stage_summary(spark, sf001).first()

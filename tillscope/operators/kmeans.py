@@ -34,9 +34,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Per-partition partial results up to this many rows are combined on the
-# driver; above it Spark reduces them first.
-DIRECT_REDUCE_ROWS = 100_000
+# A squared distance up to this is rounding noise: the point sits on its centre.
+ON_CENTRE = 1e-9
 
 _SEED_SCHEMA = pa.schema(
     [("cand", pa.int32()), ("kind", pa.int32()), ("key", pa.float64()), ("vec", pa.list_(pa.float64()))]
@@ -166,7 +165,7 @@ def _seed_pass(points: DataFrame, cands: list[Candidate], step: int, seed: int,
                     for cand, offset, k in index:
                         w = np.maximum(scores[offset : offset + k].min(axis=0) + xx, 0.0)
                         with np.errstate(divide="ignore"):
-                            weighted = np.where(w > 0, keys[:, column[cand]] / np.where(w > 0, w, 1.0), np.inf)
+                            weighted = np.where(w > ON_CENTRE, keys[:, column[cand]] / np.where(w > ON_CENTRE, w, 1.0), np.inf)
                         i = int(np.argmin(weighted))
                         if np.isfinite(weighted[i]) and ((cand, 0) not in best or weighted[i] < best[(cand, 0)][0]):
                             best[(cand, 0)] = (float(weighted[i]), xs[i])
@@ -184,15 +183,7 @@ def _seed_pass(points: DataFrame, cands: list[Candidate], step: int, seed: int,
 
     schema = "cand int, kind int, key double, vec array<double>"
     drawn = points.mapInArrow(draw, schema)
-    if points.rdd.getNumPartitions() * 2 * len(active) <= DIRECT_REDUCE_ROWS:
-        smallest: dict[tuple[int, int], tuple[float, list]] = {}
-        for r in drawn.collect():
-            key = (r["cand"], r["kind"])
-            if key not in smallest or r["key"] < smallest[key][0]:
-                smallest[key] = (r["key"], r["vec"])
-        rows = [{"cand": c, "kind": k, "vec": v[1]} for (c, k), v in smallest.items()]
-    else:
-        rows = drawn.groupBy("cand", "kind").agg(F.min_by("vec", "key").alias("vec")).collect()
+    rows = drawn.groupBy("cand", "kind").agg(F.min_by("vec", "key").alias("vec")).collect()
     picked: dict[int, tuple[int, np.ndarray]] = {}
     for r in rows:
         if r["cand"] not in picked or r["kind"] < picked[r["cand"]][0]:
@@ -261,9 +252,6 @@ def _lloyd_pass(points: DataFrame, cands: list[Candidate], dim: int) -> list:
     sums = ", ".join(f"s{j} double" for j in range(dim))
     schema = f"cand int, cluster int, n long, sse double, changed long, far double, fvec array<double>, {sums}"
     partial = points.mapInArrow(assign, schema)
-    rows_per_task = sum(c.k for c in active)
-    if points.rdd.getNumPartitions() * rows_per_task <= DIRECT_REDUCE_ROWS:
-        return _reduce_on_driver(partial.collect(), dim)
     reduced = (
         partial.groupBy("cand", "cluster")
         .agg(
@@ -278,22 +266,6 @@ def _lloyd_pass(points: DataFrame, cands: list[Candidate], dim: int) -> list:
     return reduced.collect()
 
 
-def _reduce_on_driver(rows: list, dim: int) -> list[dict]:
-    """Sum per-partition partial rows by (cand, cluster)."""
-    out: dict[tuple[int, int], dict] = {}
-    for r in rows:
-        key = (r["cand"], r["cluster"])
-        a = out.get(key)
-        if a is None:
-            out[key] = r.asDict()
-            continue
-        for name in ["n", "sse", "changed", *[f"s{j}" for j in range(dim)]]:
-            a[name] += r[name]
-        if r["far"] > a["far"]:
-            a["far"], a["fvec"] = r["far"], r["fvec"]
-    return list(out.values())
-
-
 def _update(cands: list[Candidate], rows: list, dim: int, max_iter: int, tolerance: dict[str, float] | None) -> None:
     """Move centres to member means; retire candidates that converged.
 
@@ -318,7 +290,7 @@ def _update(cands: list[Candidate], rows: list, dim: int, max_iter: int, toleran
         new[filled] = sums[filled] / n[filled][:, None]
         reseeded = False
         empty = np.nonzero(~filled)[0]
-        if empty.size and head["far"] is not None and head["far"] > 0 and head["fvec"] is not None:
+        if empty.size and head["far"] is not None and head["far"] > ON_CENTRE and head["fvec"] is not None:
             new[empty[0]] = np.array(head["fvec"], dtype=np.float64)
             reseeded = True
         c.iterations += 1

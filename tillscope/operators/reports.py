@@ -291,55 +291,43 @@ def approx_distinct_receipts(clean: DataFrame, lg_config_k: int = 14) -> DataFra
 # about 4 / QUANTILE_SKETCH_ACCURACY of the rows, so only the distinct values
 # of that narrow slice are ever gathered in one place.
 QUANTILE_SKETCH_ACCURACY = 10_000
-# Keys with fewer rows are ranked whole (at most this many values in one
-# task); from here on the bracket's margin is at least two ranks on each
-# side, covering the sketch's rank error and rounding.
-QUANTILE_BRACKET_MIN_ROWS = 2 * QUANTILE_SKETCH_ACCURACY
+# Shares of the rows that a bracket may reach to each side of its rank. A key
+# uses the least that covers two ranks and the sketch's error; the last covers
+# all rows.
+BRACKET_MARGINS = [0.0004, 0.004, 0.04, 1.0]
 
 
 def exact_quantiles(values: DataFrame, key: str, qs: list[float], accuracy: int = QUANTILE_SKETCH_ACCURACY) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per ``key``.
 
     ``values``: ``key, value`` with non-null doubles. Returns ``key`` and
-    ``q0 .. q{len(qs)-1}``. Small keys are ranked whole. For large keys a
-    mergeable ``percentile_approx`` sketch (rank error at most 1/accuracy of
-    the rows) brackets each target rank between two values; rows below a
-    bracket are counted, and only the distinct values inside it are gathered
-    and ranked. No task ever holds a whole large column.
+    ``q0 .. q{len(qs)-1}``. A mergeable ``percentile_approx`` sketch (rank error
+    at most 1/accuracy of the rows) brackets each target rank between two
+    values; rows below a bracket are counted, and only the distinct values
+    inside it are gathered and ranked. No task ever holds a whole large column.
     """
-    # One row per key: bounded, so broadcasting the key lists is safe.
-    sizes = values.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    small_keys = F.broadcast(sizes.filter(F.col("rows") < QUANTILE_BRACKET_MIN_ROWS).select(key))
-    large_keys = F.broadcast(sizes.filter(F.col("rows") >= QUANTILE_BRACKET_MIN_ROWS).select(key))
-    small = (
-        values.join(small_keys, key)
-        .groupBy(key)
-        .agg(F.percentile("value", qs).alias("q"))
-        .select(key, *[F.col("q")[i].alias(f"q{i}") for i in range(len(qs))])
-    )
-    large = _bracketed_quantiles(values.join(large_keys, key), key, qs, accuracy)
-    return small.unionByName(large)
-
-
-def _bracketed_quantiles(values: DataFrame, key: str, qs: list[float], accuracy: int) -> DataFrame:
-    """Exact quantiles of keys with at least ``QUANTILE_BRACKET_MIN_ROWS`` rows."""
-    margin = 2.0 / accuracy
-    probes = sorted({p for q in qs for p in (max(0.0, q - margin), q, min(1.0, q + margin))})
-    index = {p: i for i, p in enumerate(probes)}
+    probes = sorted({min(1.0, max(0.0, q + side * m)) for q in qs for m in BRACKET_MARGINS for side in (-1, 1)})
     sketch = values.groupBy(key).agg(
         F.percentile_approx("value", probes, accuracy).alias("probe"), F.count(F.lit(1)).alias("rows")
     )
+    reach = 2 / F.col("rows") + 2.0 / accuracy
+
+    def bound(q: float, side: int) -> Column:
+        """The bracket's end on one side, at the least margin that is wide enough."""
+        end = F.lit(side * float("inf"))
+        for m in reversed(BRACKET_MARGINS):
+            if 0.0 < q + side * m < 1.0:
+                end = F.when(reach <= m, F.col("probe")[probes.index(q + side * m)]).otherwise(end)
+        return end
+
     brackets = []
     for qi, q in enumerate(qs):
-        lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
-        lo = F.lit(float("-inf")) if lo_p == 0.0 else F.col("probe")[index[lo_p]]
-        hi = F.lit(float("inf")) if hi_p == 1.0 else F.col("probe")[index[hi_p]]
         rank = (F.col("rows") - 1) * F.lit(q)
         brackets.append(
             F.struct(
                 F.lit(qi).alias("qi"),
-                lo.alias("lo"),
-                hi.alias("hi"),
+                bound(q, -1).alias("lo"),
+                bound(q, 1).alias("hi"),
                 F.floor(rank).alias("r_lo"),
                 F.ceil(rank).alias("r_hi"),
                 (rank - F.floor(rank)).alias("frac"),

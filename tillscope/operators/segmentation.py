@@ -178,6 +178,45 @@ def run_segmentation(
     )
 
 
+def fit_k(features: DataFrame, k: int, restarts: int = 20, seed: int = 42, max_iter: int = 300, columns: list[str] | None = None) -> DataFrame:
+    """Partition all products into ``k`` clusters, best of the restarts: product_code, cluster.
+
+    With fewer distinct products than ``k`` there is a cluster for each of those.
+    """
+    columns = columns or CLUSTER_FEATURES
+    points = kmeans.prepare_points(scaling.scale_features(features, columns).points)
+    fit = kmeans.fit_candidates(points, {ALL: [k]}, len(columns), restarts=restarts, seed=seed, max_iter=max_iter)
+    points.unpersist()
+    return kmeans.assign_labels(points, fit, {ALL: [k]}).select("product_code", F.get("labels", F.lit(0)).alias("cluster"))
+
+
+def assign_products(
+    products: DataFrame, labels: DataFrame, centres: DataFrame, stats: DataFrame, by_excise: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """Label products by the stored result of a run, without fitting: product_code, segment_group, cluster.
+
+    Features are scaled with the run's own statistics, and a product gets the label
+    of its group's nearest centre. A group that the run left whole gives its one
+    label, and a group that the run did not have gives null.
+    """
+    columns = columns or CLUSTER_FEATURES
+    scaling.require_valid(products, columns)
+    # One row per segment group each: bounded tables, safe to broadcast.
+    scale = stats.groupBy(F.col("group").alias("segment_group")).agg(
+        F.array_sort(F.collect_list(F.struct("position", "mean", F.when(F.col("constant"), 1.0).otherwise(F.col("std")).alias("std")))).alias("scale")
+    )
+    known = centres.groupBy("segment_group").agg(F.collect_list(F.struct("cluster", "centroid")).alias("centres"))
+    only = labels.groupBy("segment_group").agg(F.min("cluster").alias("only"))
+    values = F.array(*[F.log1p(F.col(c).cast("double")) for c in columns])
+    rows = products.select("product_code", segment_group(products, by_excise).alias("segment_group"), values.alias("x"))
+    for table in (scale, known, only):
+        rows = rows.join(F.broadcast(table), "segment_group", "left")
+    rows = rows.withColumn("z", F.zip_with("x", "scale", lambda x, s: (x - s["mean"]) / s["std"]))
+    distance = lambda c: F.aggregate(F.zip_with("z", c["centroid"], lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d)
+    nearest = F.array_min(F.transform("centres", lambda c: F.struct(distance(c).alias("distance"), c["cluster"].alias("cluster"))))
+    return rows.select("product_code", "segment_group", F.coalesce(nearest["cluster"], "only").alias("cluster"))
+
+
 def select_optimal_k(scores: DataFrame) -> DataFrame:
     """The row with the highest silhouette, the smallest k on ties: ``k, silhouette``."""
     return scores.orderBy(F.desc("silhouette"), F.asc("k")).limit(1).select("k", "silhouette")

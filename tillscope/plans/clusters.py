@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import pca, reports, scaling, segmentation, silhouette
 from ..schemas import CLUSTER_FEATURES, PRODUCT_FEATURE_COLUMNS, PRODUCT_FEATURES_SCHEMA
-from ..session import read_table
-from ..sources.stages import conform, read_stage_table as read_stage
+from ..session import read_table, stage_dir
+from ..sources.stages import conform, read_parquet_stage, read_stage_table as read_stage, write_parquet_stage
+from . import lines
 
 # Number of segments for the single-k fit when none is given.
 DEFAULT_K = 4
@@ -24,9 +25,26 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.validate_features(product_table(spark, data_dir))
 
 
-def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled feature vector of every product (all products scaled together)."""
-    return scaling.scale_features(product_table(spark, data_dir)).points.select("product_code", "scaled")
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write one table of a job's result and return it as read back."""
+    write_parquet_stage(df, f"{folder}/{name}")
+    return read_parquet_stage(df.sparkSession, f"{folder}/{name}", name)
+
+
+def store_run(run: segmentation.Segmentation, folder: str) -> segmentation.Segmentation:
+    """Write a run's labels, k scores, centres and scaling statistics, and return it as read back."""
+    stored = {name: _stored(getattr(run, name), folder, name) for name in ("labels", "scores", "centres", "stats")}
+    if run.labelled is not None:
+        run.labelled.unpersist()
+    return segmentation.Segmentation(chosen=run.chosen, labelled=None, **stored)
+
+
+def scale_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scaled feature vector of every product (all scaled together); writes the scaling statistics beside it."""
+    folder = f"{stage_dir(spark, output_dir)}/scaled_features"
+    scaled = scaling.scale_features(product_table(spark, data_dir))
+    _stored(scaled.stats, folder, "stats")
+    return _stored(scaled.points.select("product_code", "scaled"), folder, "points")
 
 
 def cluster_products_run(spark: SparkSession, data_dir: str, **kwargs) -> segmentation.Segmentation:
@@ -41,15 +59,13 @@ def segmented_run(spark: SparkSession, data_dir: str, **kwargs) -> segmentation.
 
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = 42, restarts: int = 20) -> DataFrame:
     """K-Means partition of all products into ``k`` segments, best of the restarts."""
-    run = segmentation.run_segmentation(
-        product_table(spark, data_dir), by_excise=False, k_min=k, k_max=k, seed=seed, restarts=restarts
-    )
-    return run.labels.select("product_code", "cluster")
+    return segmentation.fit_k(product_table(spark, data_dir), k, restarts=restarts, seed=seed)
 
 
-def cluster_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels of the all-products run."""
-    return cluster_products_run(spark, data_dir).labels.select("product_code", "cluster")
+def cluster_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Labels of the all-products run; writes its k scores, centres and scaling statistics beside them."""
+    run = store_run(cluster_products_run(spark, data_dir), f"{stage_dir(spark, output_dir)}/all_products_run")
+    return run.labels.select("product_code", "cluster")
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +109,10 @@ def select_optimal_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.select_optimal_k(cluster_products_run(spark, data_dir).scores)
 
 
-def segmented_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels of the segmented run."""
-    return segmented_run(spark, data_dir).labels.select("product_code", "segment_group", "cluster")
+def segmented_clustering(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Labels of the segmented run; writes its k scores, centres and scaling statistics beside them."""
+    run = store_run(segmented_run(spark, data_dir), f"{stage_dir(spark, output_dir)}/segmented_run")
+    return run.labels.select("product_code", "segment_group", "cluster")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +201,18 @@ def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population standard deviation of each log1p feature, per segment group."""
-    stats = segmented_run(spark, data_dir).stats
+    products = product_table(spark, data_dir)
+    stats = scaling.scale_features(products, group=segmentation.segment_group(products, by_excise=True)).stats
     return stats.select(
         F.col("group").alias("segment_group"), "feature", "position", "mean", "std", "constant"
     ).orderBy("segment_group", "position")
+
+
+def assign_new_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Label products that only occur in the sales lines with the stored segmented run of the product stage."""
+    known = product_table(spark, data_dir)
+    run = store_run(segmented_run(spark, data_dir), f"{stage_dir(spark, output_dir)}/assigned_run")
+    new = lines.product_features(spark, data_dir).join(known.select("product_code"), "product_code", "left_anti")
+    assigned = segmentation.assign_products(new, run.labels, run.centres, run.stats)
+    old = run.labels.select("product_code", F.lit(False).alias("is_new"), "segment_group", "cluster")
+    return old.unionByName(assigned.select("product_code", F.lit(True).alias("is_new"), "segment_group", "cluster"))

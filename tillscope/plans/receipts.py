@@ -65,13 +65,14 @@ def raw_lines(logs: DataFrame) -> DataFrame:
 def write_raw_stage(logs: DataFrame, path: str) -> DataFrame:
     """Write the raw transactions stage at ``path`` and return it as read back.
 
-    Raises ``ValueError`` when the logs hold no product line at all.
+    Raises ``ValueError``, and leaves an earlier stage as it was, when the logs
+    hold no product line at all.
     """
-    write_parquet_stage(raw_lines(logs), path)
-    stage = read_parquet_stage(logs.sparkSession, path, "transactions_raw")
-    if stage.isEmpty():
+    lines = raw_lines(logs)
+    if lines.isEmpty():
         raise ValueError("the receipt logs hold no product line")
-    return stage
+    write_parquet_stage(lines, path)
+    return read_parquet_stage(logs.sparkSession, path, "transactions_raw")
 
 
 def receipt_logs_to_raw_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,13 +33,8 @@ def _version_key() -> Column:
     )
 
 
-# Superseded or tied deliveries up to this many are removed with a broadcast
-# anti-join, leaving the file contents where they were read.
-BROADCAST_VERSION_KEYS = 2_000_000
-
-
 def _kept_by_aggregate(deliveries: DataFrame) -> DataFrame:
-    """Kept delivery per path by one grouping (moves every content through the shuffle)."""
+    """Kept delivery per path by one grouping and their bytes."""
     kept = deliveries.groupBy("path").agg(F.max(_version_key()).alias("v"))
     return kept.select(
         "path",
@@ -52,14 +47,10 @@ def _kept_by_aggregate(deliveries: DataFrame) -> DataFrame:
 def current_versions(deliveries: DataFrame) -> DataFrame:
     """The kept delivery of every path: one row per path.
 
-    The versions are ranked on ``(path, modification_time, length)`` alone,
-    a read that skips the file contents. Superseded deliveries, and paths
-    whose newest time and length are shared by several deliveries, are
-    usually few: when their count is within ``BROADCAST_VERSION_KEYS`` they
-    are removed with broadcast anti-joins, so the contents are never
-    shuffled, and only the tied paths' deliveries are grouped to compare
-    bytes. Beyond that bound the kept version is found by grouping all
-    deliveries by path.
+    Versions are ranked on ``(path, modification_time, length)`` alone, a read
+    that skips the file contents. Superseded deliveries are then removed by an
+    anti-join on those keys. Only paths whose newest time and length are shared by
+    several deliveries are grouped to compare bytes.
     """
     keys = deliveries.groupBy("path", "modification_time", "length").agg(F.count(F.lit(1)).alias("copies"))
     best = keys.groupBy("path").agg(F.max(F.struct("modification_time", "length", "copies")).alias("w"))
@@ -69,16 +60,13 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
         .select("path", "modification_time", "length")
     )
     tied = best.filter(F.col("w.copies") > 1).select("path")
-    special = superseded.count() + tied.count()
-    if special > BROADCAST_VERSION_KEYS:
-        return _kept_by_aggregate(deliveries)
     columns = ["path", "modification_time", "length", "content"]
     untied = (
-        deliveries.join(F.broadcast(superseded), ["path", "modification_time", "length"], "left_anti")
-        .join(F.broadcast(tied), "path", "left_anti")
+        deliveries.join(superseded, ["path", "modification_time", "length"], "left_anti")
+        .join(tied, "path", "left_anti")
         .select(*columns)
     )
-    ties = _kept_by_aggregate(deliveries.join(F.broadcast(tied), "path", "left_semi")).select(*columns)
+    ties = _kept_by_aggregate(deliveries.join(tied, "path", "left_semi")).select(*columns)
     return untied.unionByName(ties)
 
 

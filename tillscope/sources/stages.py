@@ -27,8 +27,9 @@ _CSV_OPTIONS = {
 }
 
 # Reading: an unquoted empty field is null and a quoted one ("") an empty
-# string; a null marker that never occurs keeps the two apart.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
+# string; a null marker that never occurs keeps the two apart. Quoted text may
+# hold line breaks.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 # Declared column names of each stage; types are those of the schema when one
 # is fixed for the stage.
