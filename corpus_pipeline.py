@@ -16,9 +16,6 @@ from tillscope.llm import benchmark_leaks, exact_copies, language, near_copies,
 from tillscope.llm.storage import written
 from tillscope.llm.subwords import tokenizer_folder
 
-MOST_BITS_PER_BYTE = 8.0
-"""A text that no language model codes in fewer bits than it has is in none of the languages."""
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not listed; the list is written first, so its size decides how it is joined."""
@@ -26,9 +23,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no known language explains."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    return _without(docs, found.where((found.lang_pred == language.UNDETERMINED) | (found.bits_per_byte > MOST_BITS_PER_BYTE)))
+    """Drop documents whose language cannot be told, as they are null or have no letter.
+
+    Where no document has a language to learn from, all are kept.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = language.identify_languages(docs, model)
+    return _without(docs, found.where(found.lang_pred == language.UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

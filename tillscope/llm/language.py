@@ -81,6 +81,8 @@ class LanguageModel:
     def __init__(self, texts: dict[str, list[bytes]]):
         self.languages = sorted(texts)
         self.trees = [ContextTree(texts[x]) for x in self.languages]
+        if not texts:
+            return
         runs = np.unique(np.concatenate([tree.orders[ORDER][0] for tree in self.trees]))
         self.runs, self.prices = runs, self._price(runs)
         self.index: HashIndex | None = None
@@ -115,14 +117,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
 
     At most ``SAMPLE_DOCUMENTS`` documents of each language, chosen by a hash of
     their id, with at most ``SAMPLE_CHARACTERS`` characters each, reach the driver.
-    Rows without a language are left out; at least one must have one.
+    Rows without a language are left out. Without any the model knows no language.
     """
     rows = labelled.where(F.col(lang).isNotNull())
     names = sorted(r[0] for r in rows.select(lang).distinct().collect())
     turn = rows.select(F.col(doc_id).alias("picked"), F.col(lang).alias("picked_lang"), F.xxhash64(doc_id).alias("turn"))
     picks = [turn.where(F.col("picked_lang") == x).orderBy("turn", "picked").limit(SAMPLE_DOCUMENTS) for x in names]
     if not picks:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel({})
     chosen = F.broadcast(reduce(DataFrame.unionByName, picks))
     beginning = F.substring(F.coalesce(text, F.lit("")), 1, SAMPLE_CHARACTERS)
     sample = rows.join(chosen, (F.col(doc_id) == F.col("picked")) & (F.col(lang) == F.col("picked_lang"))).select("picked_lang", beginning.alias("beginning")).collect()
@@ -135,8 +137,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
     ``score`` is the posterior share of the best language when all are equally
     likely beforehand and evidence counts per hundred bytes at most, so it stays
     comparable between long and short texts. ``bits_per_byte`` is the best code
-    length. A null text and one without a letter get ``und``, score 0 and null bits.
+    length. A null text and one without a letter get ``und``, score 0 and null bits,
+    and so does every text when the model knows no language. Repeated rows are each
+    reported; other columns are ignored.
     """
+    if not model.languages:
+        unknown = [F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte")]
+        return docs.select(F.col(doc_id).cast("long").alias("doc_id"), *unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
