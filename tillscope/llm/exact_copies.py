@@ -52,7 +52,7 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str | Column = "
     marks = written(texts.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("checksum"), F.sha2("text", 256).alias("text_sha256")))
     shared = marks.groupBy("size", "checksum").agg(F.count("*").alias("n")).where("n > 1").select("size", "checksum")
     suspects = marks.join(shared, ["size", "checksum"], "left_semi").select("doc_id")
-    named = text_names(texts.join(suspects, "doc_id", "left_semi"))
+    named = text_names(written(texts.join(suspects, "doc_id", "left_semi")))
     groups = named.groupBy("name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     copies = named.join(groups, "name").select("doc_id", "keep_id", "group_size")
     keep = F.coalesce("keep_id", "doc_id")
