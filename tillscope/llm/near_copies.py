@@ -157,6 +157,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.join(side("shingles", "a", "left"), "a").join(side("shingles", "b", "right"), "b").where((100 + percent) * overlap >= percent * (n_a + n_b)).select("a", "b")
 
 
+def _of_similar_size(members: DataFrame, percent: int) -> DataFrame:
+    """Part the sets at each shingle by size, and leave out those without another of similar size.
+
+    Size classes grow by the threshold's ratio and each set is in two neighbouring
+    ones, so any two sets that the length filter lets pass share a class.
+    """
+    size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)) if percent < 100 else F.col("n"))
+    parts = written(members.withColumn("size_class", F.explode(F.array(size_class, size_class + 1))).withColumn("shingle", F.xxhash64("shingle", "size_class")).drop("size_class"))
+    shared = parts.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    return parts.join(shared, "shingle", "left_semi")
+
+
 def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """The components of all similar sets, given where each set (node) stands at its prefix shingles.
 
@@ -204,7 +216,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_
     prefixes = profiles.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     places = prefixes.select(F.col("doc_id").alias("node"), "n", F.posexplode("prefix").alias("place", "shingle"))
     common = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    labels = _labels(places.join(common, "shingle"), lambda nodes: _full_sets(docs, nodes, frequent, text, doc_id, shingle_words), percent)
+    members = _of_similar_size(places.join(common, "shingle"), percent)
+    labels = _labels(members, lambda nodes: _full_sets(docs, nodes, frequent, text, doc_id, shingle_words), percent)
     named = groups
     if labels is not None:
         named = groups.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node"))
