@@ -4,7 +4,7 @@ Shingles are ordered by how many texts share them, rare ones first. Two
 sets that are similar enough must then share one of the first few shingles of
 each (prefix filter), be of similar size (length filter), and have enough
 shingles left from the shared one on (positional filter). Counts of the shingles
-in 32 ranges bound the overlap of what is left once more (suffix filter). Pairs
+in 256 ranges bound the overlap of what is left once more (suffix filter). Pairs
 that pass are compared in full, once each.
 
 Documents with equal sets are taken together first. Where many sets meet at one
@@ -41,7 +41,7 @@ BLOCK_SHINGLES = 1 << 22
 FILTER_BITS = 1 << 23
 """Bits of the filter that keeps texts without a candidate from being shingled twice."""
 
-SUFFIX_RANGES = 32
+SUFFIX_RANGES = 256
 
 
 def _shingles(text_column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -138,23 +138,27 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, frequent: Broadcast, text: st
             at = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
             sets = [_ordered_set(shingles, frequent.value) for _, shingles in _shingles(batch.column(1), size)]
-            ranges = [np.bincount((mix(x) >> np.uint64(59)).astype(np.int64), minlength=SUFFIX_RANGES) for x in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int64()))], ["node", "shingles", "ranges"])
+            ranges = [np.bincount((mix(x) >> np.uint64(56)).astype(np.int64), minlength=SUFFIX_RANGES).astype(np.int32) for x in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int32()))], ["node", "shingles", "ranges"])
 
-    found = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"), bit).mapInArrow(expand, "node long, shingles array<long>, ranges array<long>")
+    found = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"), bit).mapInArrow(expand, "node long, shingles array<long>, ranges array<int>")
     return written(found.join(wanted, "node", "left_semi"))
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs with this column of both sets, as left and right; only sets that are in a pair move."""
+    left, right = (pairs.join(sets.select(F.col("node").alias(end), F.col(column).alias(name)), end) for end, name in (("a", "left"), ("b", "right")))
+    return left.join(right, ["a", "b"])
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold: first by their counts in ranges, then in full."""
-    n_a, n_b = F.size("left"), F.size("right")
-    side = lambda column, node, name: sets.select(F.col("node").alias(node), F.col(column).alias(name))
     summed = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda x, y: x + y)
     shared = summed(F.zip_with("left", "right", lambda x, y: F.least(x, y)))
     total = summed("left") + summed("right")
-    possible = pairs.join(side("ranges", "a", "left"), "a").join(side("ranges", "b", "right"), "b").where((100 + percent) * shared >= percent * total).select("a", "b")
+    possible = written(_with_both(pairs, sets, "ranges").where((100 + percent) * shared >= percent * total).select("a", "b"))
     overlap = F.size(F.array_intersect("left", "right"))
-    return possible.join(side("shingles", "a", "left"), "a").join(side("shingles", "b", "right"), "b").where((100 + percent) * overlap >= percent * (n_a + n_b)).select("a", "b")
+    return _with_both(possible, sets, "shingles").where((100 + percent) * overlap >= percent * (F.size("left") + F.size("right"))).select("a", "b")
 
 
 def _of_similar_size(members: DataFrame, percent: int) -> DataFrame:
@@ -172,15 +176,16 @@ def _of_similar_size(members: DataFrame, percent: int) -> DataFrame:
 def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """The components of all similar sets, given where each set (node) stands at its prefix shingles.
 
-    In every step a few sets at each shingle, those with the lowest hashes, are held
+    In every step a few sets at each shingle, those with the lowest ids, are held
     against all others there that are not yet in their component, and are then done
     with. ``full_sets`` gives the whole sets of some nodes. None without any link.
     """
     sets, links, labels, pivots_each = None, [], None, 1
-    members = written(members.withColumn("turn", F.xxhash64("node")).withColumn("label", F.col("node")))
+    members = written(members.withColumn("label", F.col("node")))
     while not members.isEmpty():
-        pivots = members.groupBy("shingle", F.pmod("turn", F.lit(pivots_each)).alias("part")).agg(F.min(F.struct("turn", "node", "n", "place", "label")).alias("p"))
-        pivots = pivots.select("shingle", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("turn", "node", "n", "place", "label")])
+        parts = members.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(pivots_each)))
+        pivots = parts.groupBy("shingle", "part").agg(F.min(F.struct("node", "n", "place", "label")).alias("p"))
+        pivots = pivots.select("shingle", *[F.col(f"p.{c}").alias(f"p_{c}") for c in ("node", "n", "place", "label")])
         left = F.least(F.col("n") - F.col("place"), F.col("p_n") - F.col("p_place"))
         near = (F.col("label") != F.col("p_label")) & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & ((100 + percent) * left >= percent * (F.col("n") + F.col("p_n")))
         met = members.join(pivots, "shingle").where(near)
@@ -189,13 +194,15 @@ def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], per
             nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
             new = full_sets(nodes if sets is None else nodes.join(sets, "node", "left_anti"))
             sets = new if sets is None else sets.union(new)
-            links.append(written(_similar(pairs, sets, percent)))
-            labels = components(reduce(DataFrame.union, links))
-        rest = members.join(pivots.select("shingle", F.col("p_node").alias("node")), ["shingle", "node"], "left_anti")
+            found = written(_similar(pairs, sets, percent))
+            if not found.isEmpty():
+                links.append(found)
+                labels = components(reduce(DataFrame.union, links))
+        rest = parts.join(parts.groupBy("shingle", "part").agg(F.min("node").alias("pivot")), ["shingle", "part"]).where("node > pivot").drop("part", "pivot")
         if labels is not None:
             rest = rest.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         apart = rest.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-        members = written(rest.join(apart, "shingle", "left_semi").select("shingle", "node", "n", "place", "turn", "label"))
+        members = written(rest.join(apart, "shingle", "left_semi").select("shingle", "node", "n", "place", "label"))
         pivots_each *= 16
     return labels
 
