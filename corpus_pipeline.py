@@ -10,16 +10,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.llm import benchmark_leaks, exact_copies, language, near_copies, packing
 from tillscope.llm.storage import written
 from tillscope.llm.subwords import tokenizer_folder
 
 
+def _mark(sha256: Column) -> Column:
+    """What tells texts apart where ids may be null or repeated."""
+    return F.xxhash64(sha256)
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text_mark", _mark(F.sha2(F.coalesce("text", F.lit("")), 256)))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not listed; the list is written first, so its size decides how it is joined."""
-    return docs.join(written(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose text's mark is not listed; the list is written first, so its size decides how it is joined."""
+    return _marked(docs).join(written(dropped.select("text_mark").distinct()), "text_mark", "left_anti").select(docs.columns)
+
+
+def _rows_once(docs: DataFrame) -> DataFrame:
+    """One row of those that repeat both an id and its text; only repeated rows are shuffled."""
+    rows = _marked(docs)
+    repeated = written(rows.groupBy("doc_id", "text_mark").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("id"), F.col("text_mark").alias("mark")))
+    if repeated.isEmpty():
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_mark") == F.col("mark"))
+    once = rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text_mark"])
+    return rows.join(repeated, same, "left_anti").union(once).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,24 +51,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language.fit_languages(docs)
     if not model.languages:
         return docs
-    found = language.identify_languages(docs, model)
-    return _without(docs, found.where(found.lang_pred == language.UNDETERMINED))
+    found = language.identify_languages(_marked(docs), model, doc_id="text_mark")
+    return _without(docs, found.where(found.lang_pred == language.UNDETERMINED).select(F.col("doc_id").alias("text_mark")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of identical documents keep the one with the largest id."""
-    return _without(docs, exact_copies.exact_copies(docs).where("not kept"))
+    """Of identical documents keep one row, of the largest id."""
+    copies = exact_copies.exact_copies(docs).where("not kept")
+    dropped = written(copies.select(F.col("doc_id").alias("id"), _mark(F.col("text_sha256")).alias("mark")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_mark") == F.col("mark"))
+    return _rows_once(_marked(docs).join(dropped, same, "left_anti").select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 on five-word shingles keep the one with the smallest id."""
-    return _without(docs, near_copies.near_copies(docs).where("component_id <> doc_id"))
+    """Of documents linked by a similarity of 0.8 on five-word shingles keep the one with the smallest id.
+
+    The texts must be distinct. Null ids come last.
+    """
+    marked = _marked(docs)
+    found = near_copies.near_copies(marked, doc_id="text_mark").select(F.col("doc_id").alias("text_mark"), "component_id")
+    members = written(found.join(marked.select("text_mark", "doc_id"), "text_mark"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_mark")).alias("first"))
+    return _without(docs, members.join(first.select("first.text_mark"), "text_mark", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a ten-word window of a benchmark item."""
     items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, benchmark_leaks.benchmark_hits(docs, items).where("contaminated"))
+    hits = benchmark_leaks.benchmark_hits(_marked(docs), items, doc_id="text_mark")
+    return _without(docs, hits.where("contaminated").select(F.col("doc_id").alias("text_mark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

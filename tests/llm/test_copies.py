@@ -23,6 +23,12 @@ def test_exact_copies(spark):
     assert {r[0]: tuple(r[1:]) for r in exact_copies(frame(spark, texts)).collect()} == expected
 
 
+def test_exact_copies_of_repeated_rows_and_null_ids(spark):
+    rows = [(1, "a")] * 3 + [(2, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (4, None), (4, "")]
+    found = exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).drop("text_sha256").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False), (None, None, 1, True), (2, 2, 1, True), (4, 4, 1, True)], key=str)
+
+
 def test_names_tell_texts_apart_without_checksums(spark):
     texts = {i: t or "" for i, t in corpus().items()} | {400: "a" * 23, 401: "a" * 24, 402: "a" * 23 + "b", 403: "a" * 24}
     names = {r.doc_id: r.name for r in text_names(frame(spark, texts).select("doc_id", "text"), block_characters=8).collect()}

@@ -100,6 +100,20 @@ def test_chats_are_read_back_whatever_they_quote(spark):
         assert found.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
 
 
+def test_pipeline_with_repeated_rows_and_null_ids(spark, scratch_dir):
+    near = prose(1, 80)
+    rows = [(1, near)] * 3 + [(None, near), (None, near + " end"), (None, None), (None, "12"), (7, prose(2, 60)), (7, prose(3, 60)), (None, prose(4, 60)), (None, prose(4, 60)), (None, prose(5, 40))]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([("q", prose(5, 40))], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    counts = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+        counts.append(docs.count())
+    assert counts == [10, 6, 5, 4]
+    kept = {(1, near), (7, prose(2, 60)), (7, prose(3, 60)), (None, prose(4, 60))}
+    assert {tuple(r) for r in docs.select("doc_id", "text").collect()} == kept
+
+
 @pytest.mark.parametrize("rows", [None, 0])
 def test_pipeline_keeps_clean_documents(spark, scratch_dir, rows):
     texts = corpus() | {600: prose(50, 80) + " " + prose(2000, 30)}

@@ -45,15 +45,19 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str | Column = "
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of identical texts the document with the largest id is kept. A null text
-    counts as empty, and empty texts equal each other. Ids must be distinct and
-    not null; other columns are ignored.
+    counts as empty, and empty texts equal each other. A document is an id, which
+    may be null, with a text: rows that repeat both are reported as one. Other
+    columns are ignored.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("text"))
-    marks = written(texts.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("checksum"), F.sha2("text", 256).alias("text_sha256")))
-    shared = marks.groupBy("size", "checksum").agg(F.count("*").alias("n")).where("n > 1").select("size", "checksum")
-    suspects = marks.join(shared, ["size", "checksum"], "left_semi").select("doc_id")
-    named = text_names(written(texts.join(suspects, "doc_id", "left_semi")))
-    groups = named.groupBy("name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    copies = named.join(groups, "name").select("doc_id", "keep_id", "group_size")
-    keep = F.coalesce("keep_id", "doc_id")
-    return marks.join(copies, "doc_id", "left").select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"), (keep == F.col("doc_id")).alias("kept"), "text_sha256")
+    given = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("text"))
+    texts = given.select(F.struct("id", F.xxhash64("text").alias("checksum")).alias("doc_id"), "text")
+    marks = written(texts.select("doc_id", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("text_sha256")).distinct())
+    shared = marks.groupBy("size", "doc_id.checksum").agg(F.count("*").alias("n")).where("n > 1").select("size", "checksum")
+    suspects = marks.withColumn("checksum", F.col("doc_id.checksum")).join(shared, ["size", "checksum"], "left_semi").select("doc_id")
+    named = text_names(written(texts.join(suspects, "doc_id", "left_semi"))).distinct()
+    groups = named.groupBy("name").agg(F.max("doc_id").alias("keep"), F.count("*").alias("group_size"))
+    copies = named.join(groups, "name").select("doc_id", "keep", "group_size")
+    keep = F.coalesce("keep", "doc_id")
+    return marks.join(copies, "doc_id", "left").select(
+        F.col("doc_id.id").alias("doc_id"), keep["id"].alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"), (keep == F.col("doc_id")).alias("kept"), "text_sha256"
+    )
