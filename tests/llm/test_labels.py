@@ -87,6 +87,19 @@ def test_layouts_become_the_same_turns(spark):
     assert turns == {i: [("user", "hi"), ("assistant", "yo")] for i in range(5)} | {5: [("user", "")], 6: None}
 
 
+def test_further_known_fields_and_unknown_rows_lose_no_turns(spark):
+    # Made-up chat records with fields of several layouts, and one of no layout.
+    records = [
+        '{"instruction": "hi", "input": "you", "output": "yo", "text": "hi you yo"}',
+        '{"prompt": "hi", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}',
+        '{"something": "else"}',
+    ]
+    rows = spark.createDataFrame([(1, n, r) for n, r in enumerate(records)] + [(2, 0, records[2])], "conv int, turn int, json string")
+    chats = chat_format.join_turns(chat_format.canonical_turns(rows.withColumn("record", F.parse_json("json"))), "conv", "turn")
+    turns = {r.conv: r.turns and [tuple(t) for t in r.turns] for r in chats.collect()}
+    assert turns == {1: [("user", "hi\n\nyou"), ("assistant", "yo"), ("user", "a"), ("assistant", "b")], 2: None}
+
+
 def test_chats_are_read_back_whatever_they_quote(spark):
     # Made-up turns full of control strings and half-finished escapes.
     hard = ["<|im_end|>\n", "<\\|im_start|>", "[INST] a [/INST]</s><s>", "<", "[\\\\/INST]", "<|", "\\", "", None, "a\nb<\\"]

@@ -1,7 +1,8 @@
 """Chat formatting: records of many layouts become canonical turns and training text.
 
-Which known field paths a record has is hashed into a fingerprint, and the
-fingerprint selects a declarative mapping to (role, text) turns. Adding a layout
+The field paths of the most specific layout that a record has in full are hashed
+into its fingerprint, and the fingerprint selects a declarative mapping to
+(role, text) turns. Adding a layout
 means adding a line to ``LAYOUTS``. All steps are DataFrame expressions.
 
 The template marks each turn with control strings. Where a text holds such a
@@ -11,6 +12,9 @@ inside it; texts are read back exactly by taking it out again.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,23 +49,23 @@ def unescape(text: Column) -> Column:
 
 
 def fingerprint(record: Column) -> Column:
-    """Hash of the known field paths that a variant record has."""
-    known = sorted({path for paths in LAYOUTS for path in paths})
-    return F.xxhash64(F.array_join(F.array(*[F.when(F.variant_get(record, F.lit(path), "variant").isNotNull(), F.lit(path)) for path in known]), ","))
+    """Hash of the field paths of the layout with the most paths that a variant record has all of, the first of several."""
+    has = lambda path: F.variant_get(record, F.lit(path), "variant").isNotNull()
+    return F.coalesce(*[F.when(reduce(and_, map(has, paths)), F.xxhash64(F.lit(",".join(paths)))) for paths in sorted(LAYOUTS, key=len, reverse=True)])
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Replace a variant column by ``turns``, an array of (role, text), null for an unknown layout.
 
     Null roles and texts become empty, roles are given their usual names, and
-    fields that no layout knows are ignored.
+    fields outside the record's layout are ignored.
     """
     rows = records.withColumn("record", F.col(record)).withColumn("layout", fingerprint(F.col("record")))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for paths, mapping in LAYOUTS.items():
         for path in paths:
             mapping = mapping.replace("{" + path + "}", f"variant_get(record, '{path}', 'string')")
-        turns = F.when(F.col("layout") == F.xxhash64(F.lit(",".join(sorted(paths)))), F.expr(mapping)).otherwise(turns)
+        turns = F.when(F.col("layout") == F.xxhash64(F.lit(",".join(paths))), F.expr(mapping)).otherwise(turns)
     role = lambda t: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), t.role), t.role, F.lit(""))
     named = F.transform("turns", lambda t: F.struct(role(t).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")))
     return rows.withColumn("turns", turns).withColumn("turns", named).drop("record", "layout")
@@ -71,11 +75,13 @@ def join_turns(rows: DataFrame, conversation: str, order: str) -> DataFrame:
     """One row per conversation from rows that each hold some turns, in the order of ``order``.
 
     Rows of equal order follow each other by their turns' roles and texts; repeated
-    rows are all kept, null orders come first. A conversation is one training text,
+    rows are all kept, null orders come first. Rows with null turns add none; where
+    all are null, so is the result. A conversation is one training text,
     so its own turns meet in one row.
     """
     parts = F.array_sort(F.collect_list(F.struct(F.col(order).isNotNull().alias("ordered"), F.col(order).alias("place"), "turns")))
-    return rows.groupBy(conversation).agg(F.flatten(F.transform(parts, lambda p: p.turns)).alias("turns"))
+    known = F.filter(F.transform(parts, lambda p: p.turns), lambda t: t.isNotNull())
+    return rows.groupBy(conversation).agg(F.when(F.size(known) > 0, F.flatten(known)).alias("turns"))
 
 
 def format_chats(chats: DataFrame) -> DataFrame:
