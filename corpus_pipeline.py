@@ -46,11 +46,11 @@ def _rows_once(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, as they are null or have no letter.
 
-    Where no document has a language to learn from, all are kept.
+    Where no document has a language to learn from, those with a letter are kept.
     """
     model = language.fit_languages(docs)
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(_marked(docs), model, doc_id="text_mark")
     return _without(docs, found.where(found.lang_pred == language.UNDETERMINED).select(F.col("doc_id").alias("text_mark")))
 

@@ -113,6 +113,12 @@ def test_chats_are_read_back_whatever_they_quote(spark):
         assert found.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("lang", ["xx", None])
+def test_pipeline_drops_texts_without_letters_with_or_without_labels(spark, scratch_dir, lang):
+    docs = spark.createDataFrame([(1, "ñ 1", lang), (2, None, lang), (3, "", lang), (4, "12 $", lang)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()] == [1]
+
+
 def test_pipeline_with_repeated_rows_and_null_ids(spark, scratch_dir):
     near = prose(1, 80)
     rows = [(1, near)] * 3 + [(None, near), (None, near + " end"), (None, None), (None, "12"), (7, prose(2, 60)), (7, prose(3, 60)), (None, prose(4, 60)), (None, prose(4, 60)), (None, prose(5, 40))]
