@@ -76,10 +76,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word window of a benchmark item."""
+    """Drop documents that hold a ten-word window of a benchmark item, or consist of items for half of their words.
+
+    A shorter item, such as a single common word, is thus no reason by itself.
+    """
     items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
     hits = benchmark_leaks.benchmark_hits(_marked(docs), items, doc_id="text_mark")
-    return _without(docs, hits.where("contaminated").select(F.col("doc_id").alias("text_mark")))
+    window = F.exists("spans", lambda s: s.end - s.first >= benchmark_leaks.WINDOW_WORDS)
+    return _without(docs, hits.where("contaminated").where(window | (2 * F.col("n_hit") >= F.col("n_words"))).select(F.col("doc_id").alias("text_mark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

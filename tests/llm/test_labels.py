@@ -119,6 +119,12 @@ def test_pipeline_drops_texts_without_letters_with_or_without_labels(spark, scra
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()] == [1]
 
 
+def test_pipeline_keeps_documents_that_share_a_short_item(spark, scratch_dir):
+    docs = frame(spark, {1: prose(1, 40) + " ok", 2: "ok", 3: prose(2, 40) + " " + prose(3, 10), 4: prose(4, 40)})
+    spark.createDataFrame([("a", "ok"), ("b", prose(3, 10))], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir).collect()} == {1, 4}
+
+
 def test_pipeline_with_repeated_rows_and_null_ids(spark, scratch_dir):
     near = prose(1, 80)
     rows = [(1, near)] * 3 + [(None, near), (None, near + " end"), (None, None), (None, "12"), (7, prose(2, 60)), (7, prose(3, 60)), (None, prose(4, 60)), (None, prose(4, 60)), (None, prose(5, 40))]
