@@ -190,6 +190,26 @@ def test_extraction_has_no_shuffle(spark, tiny):
     assert "Exchange" not in physical_plan(extraction.extract_line_items(receipt_logs.decoded_files(files)))
 
 
+def test_replaced_deliveries_do_not_move_contents(spark, sf001, scratch_dir):
+    files = spark.read.parquet(f"{sf001}/receipt_files.parquet").filter(F.col("length") > 0)
+    late = (F.col("modification_time") + F.expr("INTERVAL 1 DAY")).alias("modification_time")
+    again = files.limit(3).select("path", late, (F.col("length") + 1).alias("length"), F.concat("content", F.lit(b"\n")).alias("content"))
+    files.unionByName(again).write.parquet(f"{scratch_dir}/deliveries")
+    deliveries = spark.read.parquet(f"{scratch_dir}/deliveries")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    try:
+        current = receipt_logs.current_versions(deliveries)
+        assert current.count() == files.select("path").distinct().count()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            current.explain("formatted")
+        exchanges = [node for node in out.getvalue().split("\n\n") if "Exchange\n" in node and "content" in node]
+        assert "Join" in out.getvalue() and not exchanges
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_redelivery_audit_matches_python(spark, folder):
     from .conftest import data_root

@@ -34,6 +34,7 @@ CASES = [
     ("station_days", lines.station_daily_summary, Q.STATION_DAYS_SQL),
     ("product_days", lines.product_daily_sales, Q.PRODUCT_DAYS_SQL),
     ("product_months", lines.monthly_product_quantity, Q.PRODUCT_MONTHS_SQL),
+    ("together", lines.products_bought_together, Q.PRODUCT_PAIRS_SQL),
     ("validate", clusters.validate_features, Q.FEATURE_CHECKS_SQL),
     ("correlation", clusters.feature_correlation, Q.FEATURE_PAIR_CORRELATION_SQL),
     ("scaled", clusters.scale_features, Q.SCALED_FEATURES_SQL),

@@ -27,7 +27,10 @@ WS_CHARS = (
 # Line boundaries as Python's str.splitlines() defines them: CRLF as one
 # boundary, then LF, CR, VT, FF, FS, GS, RS, NEL, LINE SEPARATOR and
 # PARAGRAPH SEPARATOR.
-LINE_BREAK = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x{85}\x{2028}\x{2029}]"
+BREAK_CHARACTERS = r"\n\r\x0b\x0c\x1c\x1d\x1e\x{85}\x{2028}\x{2029}"
+LINE_BREAK = rf"\r\n|[{BREAK_CHARACTERS}]"
+# White space that does not end a line.
+INLINE_WS = r"[\t\x1f\x20\x{a0}\x{1680}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}]"
 
 # Windows-1252 leaves these five bytes undefined; a file holding any of them
 # cannot be cp1252 text.
@@ -76,6 +79,12 @@ def decode_log_bytes(content: Column | str) -> Column:
     return F.struct(text.alias("text"), encoding.alias("encoding"))
 
 
+def encode_log_text(text: Column | str, encoding: Column | str) -> Column:
+    """The bytes that :func:`decode_log_bytes` read this text from."""
+    latin = F.when(F.col(encoding) == "cp1252", F.translate(text, _CP1252_TO, _CP1252_FROM)).otherwise(F.col(text))
+    return F.when(F.col(encoding) == "utf-8", F.encode(text, "UTF-8")).otherwise(F.encode(latin, "ISO-8859-1"))
+
+
 def split_lines(text: Column | str) -> Column:
     """Split text into lines like str.splitlines(): no line after a final break."""
     parts = F.split(text, LINE_BREAK, -1)

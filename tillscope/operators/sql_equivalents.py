@@ -336,3 +336,18 @@ FROM (
   FROM receipt_files WHERE regexp_extract(path, '[^/]*$') LIKE '%.TXT') t
 WHERE rn = 1
 """
+
+PRODUCT_PAIRS_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+     held AS (SELECT DISTINCT transaction_uid, product_code FROM clean),
+     sold AS (SELECT product_code, count(*) AS n FROM held GROUP BY ALL),
+     named AS (SELECT product_code, product_name, count(*) AS n FROM clean GROUP BY ALL),
+     names AS (SELECT product_code, first(product_name ORDER BY n DESC, product_name) AS name FROM named GROUP BY ALL),
+     pairs AS (SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS n
+               FROM held a JOIN held b ON a.transaction_uid = b.transaction_uid AND a.product_code < b.product_code GROUP BY ALL)
+SELECT product_a, product_b, na.name AS name_a, nb.name AS name_b, p.n AS receipts_together,
+       p.n / sa.n AS share_of_a, p.n / sb.n AS share_of_b,
+       p.n * (SELECT count(DISTINCT transaction_uid) FROM clean)::DOUBLE / (sa.n::DOUBLE * sb.n) AS lift
+FROM pairs p JOIN sold sa ON sa.product_code = product_a JOIN sold sb ON sb.product_code = product_b
+JOIN names na ON na.product_code = product_a JOIN names nb ON nb.product_code = product_b
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, features, reports
+from ..operators import baskets, cleaning, features, reports
 from ..session import cut_lineage, read_table
 
 YEAR = 2025
@@ -179,6 +179,11 @@ def approx_distinct_receipts_per_product(spark: SparkSession, data_dir: str) ->
     return reports.approx_distinct_receipts(clean_lines(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on the same receipt, as candidates for bundles."""
+    return baskets.products_bought_together(clean_lines(spark, data_dir))
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which 15 products earned the most in the year."""
     return top_products_by_revenue(spark, data_dir).orderBy(F.col("rank"))

@@ -9,6 +9,7 @@ from ..operators import cleaning, extraction, features, reports
 from ..schemas import LINE_COLUMNS
 from ..session import read_table, stage_dir
 from ..sources import receipt_logs
+from ..sources.log_folders import read_log_folders
 from ..sources.stages import read_parquet_stage, write_parquet_stage
 
 YEAR = 2025
@@ -81,6 +82,22 @@ def receipt_logs_to_raw_stage(spark: SparkSession, data_dir: str, output_dir: st
     return write_raw_stage(logs, f"{stage_dir(spark, output_dir)}/transactions_raw")
 
 
+def log_folders_to_raw_stage(spark: SparkSession, folders: list[str], output_dir: str | None = None) -> DataFrame:
+    """The extraction job for folders of log files: writes the raw transactions stage, replacing it."""
+    return write_raw_stage(read_log_folders(spark, folders), f"{stage_dir(spark, output_dir)}/transactions_raw")
+
+
+def reconcile_printed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every receipt's printed total beside the sum of the lines extracted from it."""
+    logs = receipt_logs.scan_receipt_logs(deliveries(spark, data_dir))
+    return extraction.reconcile_printed_totals(receipt_logs.decoded_files(logs, keep=["path"]))
+
+
+def redact_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current log files without the names of members."""
+    return receipt_logs.redact_member_names(receipt_logs.scan_receipt_logs(deliveries(spark, data_dir)))
+
+
 def redelivered_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths delivered more than once."""
     return receipt_logs.redelivered_file_versions(deliveries(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,3 +48,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fresh_folder(spark: SparkSession, kind: str) -> str:
+    """A new path for one run's files below the shared folder."""
+    return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The table written to shared storage and read back.
+
+    Unlike a checkpoint this tells Spark the table's measured size, so joins that
+    follow broadcast it only when it really is small.
+    """
+    path = fresh_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,26 +1,31 @@
 """Receipt-log files: listing, current versions, delivery audits and decoding.
 
 A delivery listing has the shape of Spark's ``binaryFile`` source:
-``path, modification_time, length, content``. :func:`read_log_folder` reads
-a landing folder that way; a table with the same columns (one row per
-delivery, so a path may repeat) works the same.
+``path, modification_time, length, content``, one row per delivery, so a path
+may repeat. Log files that lie in folders are read by :mod:`.log_folders`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import decode_log_bytes, file_base_name, split_lines, station_of
+from ..functions.text import (
+    BREAK_CHARACTERS,
+    INLINE_WS,
+    decode_log_bytes,
+    encode_log_text,
+    file_base_name,
+    split_lines,
+    station_of,
+)
 from ..functions.values import utc_date
+from ..session import written
 
 LOG_SUFFIX = ".TXT"
-
-
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered files under ``folder`` as a listing (``binaryFile`` source)."""
-    return spark.read.format("binaryFile").load(folder).select("path", "modification_time", "length", "content")
+# What follows the colon of a line that names the receipt's member, up to the line's end.
+MEMBER_LINE = rf"(?<![^{BREAK_CHARACTERS}])({INLINE_WS}*(?i:Nama Anggota){INLINE_WS}*:)[^{BREAK_CHARACTERS}]*"
 
 
 def _version_key() -> Column:
@@ -48,26 +53,28 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     """The kept delivery of every path: one row per path.
 
     Versions are ranked on ``(path, modification_time, length)`` alone, a read
-    that skips the file contents. Superseded deliveries are then removed by an
-    anti-join on those keys. Only paths whose newest time and length are shared by
-    several deliveries are grouped to compare bytes.
+    that skips the file contents. The keys of deliveries that something is amiss
+    with, as a later one replaces them or an equally late and long one exists, are
+    written out first. Their measured size then decides how they are joined, so
+    contents stay where they are read unless most files were delivered again. Only
+    equally late and long deliveries are grouped to compare their bytes.
     """
-    keys = deliveries.groupBy("path", "modification_time", "length").agg(F.count(F.lit(1)).alias("copies"))
-    best = keys.groupBy("path").agg(F.max(F.struct("modification_time", "length", "copies")).alias("w"))
-    superseded = (
-        keys.join(best, "path")
-        .filter((F.col("modification_time") != F.col("w.modification_time")) | (F.col("length") != F.col("w.length")))
-        .select("path", "modification_time", "length")
+    key = ["path", "modification_time", "length"]
+    versions = deliveries.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    newest = F.max(F.struct("modification_time", "length")).alias("newest")
+    repeated = versions.groupBy("path").agg(newest, F.sum("copies").alias("deliveries")).filter(F.col("deliveries") > 1)
+    is_newest = F.struct("modification_time", "length") == F.col("newest")
+    doubtful = written(
+        versions.join(repeated, "path").filter(~is_newest | (F.col("copies") > 1)).select(*key, is_newest.alias("tied"))
     )
-    tied = best.filter(F.col("w.copies") > 1).select("path")
-    columns = ["path", "modification_time", "length", "content"]
-    untied = (
-        deliveries.join(superseded, ["path", "modification_time", "length"], "left_anti")
-        .join(tied, "path", "left_anti")
-        .select(*columns)
-    )
-    ties = _kept_by_aggregate(deliveries.join(tied, "path", "left_semi")).select(*columns)
-    return untied.unionByName(ties)
+    kept = deliveries.select(*key, "content")
+    if doubtful.isEmpty():
+        return kept
+    sure = kept.join(doubtful, key, "left_anti")
+    tied = doubtful.filter("tied")
+    if tied.isEmpty():
+        return sure
+    return sure.unionByName(_kept_by_aggregate(kept.join(tied, key, "left_semi")).select(*sure.columns))
 
 
 def is_log_file(path: Column | str) -> Column:
@@ -167,3 +174,17 @@ def decode_receipt_lines(logs: DataFrame) -> DataFrame:
         .filter(F.col("line_no").isNotNull())
         .select("source_file", F.col("line_no").cast("long"), "line", "encoding")
     )
+
+
+def redact_member_names(logs: DataFrame) -> DataFrame:
+    """Log files with whatever member lines say after their colon taken out.
+
+    Columns: path, source_file, content, member_lines. Text is changed in the
+    file's own encoding, so every other byte, line ends included, stays as it was,
+    and a file without member lines keeps its very content.
+    """
+    decoded = logs.select("path", "source_file", "content", decode_log_bytes("content").alias("d"))
+    counted = decoded.select("path", "source_file", "content", "d.*").withColumn("member_lines", F.regexp_count("text", F.lit(MEMBER_LINE)).cast("long"))
+    redacted = counted.withColumn("text", F.regexp_replace("text", MEMBER_LINE, "$1"))
+    content = F.when(F.col("member_lines") > 0, encode_log_text("text", "encoding")).otherwise(F.col("content"))
+    return redacted.select("path", "source_file", content.alias("content"), "member_lines")
