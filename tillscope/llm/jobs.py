@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, text_scores, token_files, warc
+from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, text_scores, token_files, url_filter, warc
 from tillscope.llm.storage import fresh_folder, written
 from tillscope.llm.subwords import tokenizer_folder
 
@@ -102,3 +102,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = text_scores.score_texts(docs, docs.where(~held_out), os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
     return scores.withColumn("held_out", held_out)
+
+
+def judged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every page by its address: rules first, then the words of host and path."""
+    return url_filter.judge_addresses(_table(spark, data_dir, "pages"))
