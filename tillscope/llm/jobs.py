@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, text_scores, token_files, url_filter, warc
+from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, text_scores, token_alignment, token_files, url_filter, warc
 from tillscope.llm.storage import fresh_folder, written
 from tillscope.llm.subwords import tokenizer_folder
 
@@ -107,3 +107,14 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep every page by its address: rules first, then the words of host and path."""
     return url_filter.judge_addresses(_table(spark, data_dir, "pages"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut every document, and how usual the tokens are that end together."""
+    files = (os.path.join(tokenizer_folder(), name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(_table(spark, data_dir, "documents"), *files)
+    groups = F.col("groups")
+    n_groups = F.size("a_linked").cast("long").alias("n_groups")
+    digest = F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")
+    weighed = token_alignment.weigh_links(written(aligned.select("doc_id", "n_a", "n_b", n_groups, digest, "a_linked", "b_linked")))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

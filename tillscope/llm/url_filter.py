@@ -125,7 +125,8 @@ def address_words(host: str, path: str, splitter: WordSplitter) -> list[str]:
 
 
 def _places(words: list[str]) -> list[int]:
-    return [zlib.crc32(word.encode()) % PLACES for word in words]
+    """Each word's place, once however often it is repeated, so no single long address outweighs the others."""
+    return [zlib.crc32(word.encode()) % PLACES for word in dict.fromkeys(words)]
 
 
 def word_weights(addresses: DataFrame, splitter: Broadcast[WordSplitter], unwanted: list[str]) -> tuple[float, np.ndarray]:
