@@ -31,6 +31,9 @@ from tillscope.llm.words import Chunk, HashIndex, mix, text_chunks
 FREQUENT_PAIRS = 1_000_000
 """Pairs of linked ids whose counts are sent to all tasks, at most (about 16 MB)."""
 
+LINKS_AT_ONCE = 1 << 18
+"""Links that a task looks up together; a document with more is taken alone."""
+
 _SPACE_SIGN = "▁"
 _loaded: dict[tuple[str, str], Tokenizers] = {}
 
@@ -202,6 +205,16 @@ def _keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix((a.astype(np.uint64) << np.uint64(32)) | b.astype(np.uint64))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``LINKS_AT_ONCE`` links, or one document."""
+    for batch in batches:
+        ends, start = batch["a_linked"].offsets.to_numpy(), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + LINKS_AT_ONCE, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def weigh_links(aligned: DataFrame) -> DataFrame:
     """The aligned documents, written before, with n_links, n_best and count_sum in place of the links.
 
@@ -221,7 +234,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, often, top = shared.value
         index = HashIndex.of(keys)
-        for batch in batches:
+        for batch in _slices(batches):
             a, b = batch["a_linked"], batch["b_linked"]
             sizes = np.diff(a.offsets.to_numpy())
             row = np.repeat(np.arange(batch.num_rows), sizes)
