@@ -31,6 +31,9 @@ from tillscope.llm.words import Chunk, HashIndex, mix, text_chunks
 FREQUENT_PAIRS = 1_000_000
 """Pairs of linked ids whose counts are sent to all tasks, at most (about 16 MB)."""
 
+BYTES_AT_ONCE = 1 << 17
+"""Bytes of text that a task aligns together; a longer text is taken alone."""
+
 LINKS_AT_ONCE = 1 << 18
 """Links that a task looks up together; a document with more is taken alone."""
 
@@ -169,7 +172,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, doc_id: str = "d
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers.of(byte_level, pieces)
         for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
+            for chunk in text_chunks(batch.column(1), BYTES_AT_ONCE):
                 a_ids, a_counts, b_ids, b_counts = both.encode(chunk)
                 a_ends, b_ends = np.cumsum(both.a_bytes.sizes[a_ids]), np.cumsum(both.b_bytes.sizes[b_ids])
                 text_ends = np.append(0, a_ends)[np.cumsum(a_counts)]
