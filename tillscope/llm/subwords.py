@@ -52,6 +52,11 @@ class SubwordEncoder:
             _loaded[path] = cls(path)
         return _loaded[path]
 
+    @staticmethod
+    def release() -> None:
+        """Free the worker's encoders."""
+        _loaded.clear()
+
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunk's texts in order, and each text's number of ids."""
         data, offsets = chunk.data, chunk.offsets

@@ -86,6 +86,12 @@ class Tokenizers:
             _loaded[byte_level, pieces] = cls(byte_level, pieces)
         return _loaded[byte_level, pieces]
 
+    @staticmethod
+    def release() -> None:
+        """Free the worker's tokenizers and the words they remember, when it goes on to other work."""
+        _loaded.clear()
+        SubwordEncoder.release()
+
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and their number per text, by A and by B; a text that its tokens do not spell out has none."""
         sizes = np.diff(chunk.offsets)
@@ -235,6 +241,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     types = ", ".join(f"{name} {kind}" for name, kind in aligned.select(kept).dtypes)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Tokenizers.release()
         keys, often, top = shared.value
         index = HashIndex.of(keys)
         for batch in _slices(batches):
