@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import benchmark_leaks, chat_format, exact_copies, language, licenses, near_copies, packing, text_scores, token_alignment, token_files, url_filter, warc
+from tillscope.llm import benchmark_leaks, chat_format, conversation_trie, exact_copies, language, licenses, near_copies, packing, text_scores, token_alignment, token_files, url_filter, warc
 from tillscope.llm.storage import fresh_folder, written
 from tillscope.llm.subwords import tokenizer_folder
 
@@ -118,3 +118,11 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")
     weighed = token_alignment.weigh_links(written(aligned.select("doc_id", "n_a", "n_b", n_groups, digest, "a_linked", "b_linked")))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The prefix trie of conversations, one row per node, with a digest of those that end there."""
+    paths = conversation_trie.trie_paths(conversation_trie.numbered_turns(turns), conversations)
+    nodes = conversation_trie.conversation_trie(paths).join(conversation_trie.ending_digests(paths), conversation_trie.KEY, "left")
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", digest)
