@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillscope.llm import chat_format, jobs, language, licenses, warc
 
-from .texts import corpus, frame, prose
+from .texts import ALPHANUMERIC, corpus, frame, lower, prose
 
 
 def test_license_labels(spark):
@@ -32,6 +34,45 @@ def test_license_labels(spark):
     assert rows[301].n_words == 0 and rows[300].score == 0 and rows[501].score >= 0.9
 
 
+def plain_matches(text: str | None) -> tuple[int, set[str], set[str]]:
+    """Places of phrases, their labels, and the labels of templates of which some block holds enough, by comparing everything."""
+    words = ALPHANUMERIC.findall(lower(text))
+    places, base, found = 0, set(), set()
+    for phrase, label in licenses.PHRASES.items():
+        sought = phrase.split()
+        n = sum(words[i : i + len(sought)] == sought for i in range(len(words)))
+        places += n
+        base |= {label} if n else set()
+    for label, notice in licenses.TEMPLATES:
+        sought = ALPHANUMERIC.findall(lower(notice))
+        half = 1 << max(3, (len(sought) - 1).bit_length())
+        blocks = [set(words[i : i + 2 * half]) for i in range(0, len(words), half)]
+        if any(len(block & set(sought)) >= licenses.THRESHOLD * len(set(sought)) - 1e-9 for block in blocks):
+            found.add(label)
+    return places, base, base | found
+
+
+def test_license_labels_match_comparing_every_block(spark):
+    draw = random.Random(11)
+    notices = [notice for _, notice in licenses.TEMPLATES] + list(licenses.PHRASES)
+    texts: dict[int, str | None] = {}
+    for i in range(150):  # made-up texts with notices of which some words are lost
+        notice = [w for w in draw.choice(notices).split() if draw.random() > draw.choice([0, 0.05, 0.12, 0.3])]
+        texts[i] = " ".join([prose(i, draw.randint(0, 90)), *notice, prose(i + 1, draw.randint(0, 90))])
+    rows = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert {i: (r.n_base, r.base_labels, r.labels) for i, r in rows.items()} == {
+        i: (places, ",".join(sorted(base)), ",".join(sorted(labels))) for i, text in texts.items() for places, base, labels in [plain_matches(text)]
+    }
+
+
+def test_licenses_of_tables_of_one_short_text(spark):
+    beginnings = [" ".join(phrase.split()[:n]) for phrase in licenses.PHRASES for n in range(1, len(phrase.split()) + 1)]
+    for text in (*beginnings[-3:], "Apache License", "under the", "cc", None, ""):
+        row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert (row.n_base, row.base_labels) == (int(text in licenses.PHRASES), licenses.PHRASES.get(text, "")), text
+    assert licenses.scan_licenses(frame(spark, {1: "x"}).where("doc_id = 2")).isEmpty()
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: the same letters in other habits.
     speak = {"xa": "the then this that other they".split(), "xb": "ehtr neht siht tato tehro yeth".split(), "xc": "ñandú año niño señal".split()}
@@ -46,9 +87,9 @@ def test_language_of_held_out_texts(spark):
 
 
 def test_code_lengths_are_those_of_a_probability():
-    tree = language.ContextTree([b"abracadabra abracadabra", b"cab"])
-    import numpy as np
-
+    texts = [b"\0\0\0abracadabra abracadabra", b"\0\0\0cab"]
+    runs = np.array([int.from_bytes(t[i : i + 4], "big") for t in texts for i in range(len(t) - 3)], np.uint64)
+    tree = language.ContextTree(*np.unique(runs, return_counts=True))
     for context in (b"abr", b"zzz", b"rac"):
         runs = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert 0.3 < np.exp2(-tree.bits(runs)).sum() <= 1 + 1e-9

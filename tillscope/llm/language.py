@@ -27,10 +27,7 @@ from tillscope.llm.words import LOWER, Chunk, HashIndex, mix, text_chunks
 
 ORDER = 3
 SAMPLE_DOCUMENTS = 400
-"""Documents of each language that a model is fitted on, at most."""
-
-SAMPLE_CHARACTERS = 2_000
-"""Characters of each of them, at most."""
+"""Documents of each language that a model is fitted on, at most; they are read whole."""
 
 UNDETERMINED = "und"
 
@@ -47,16 +44,27 @@ def _runs(data: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
+def _text_runs(chunk: Chunk) -> np.ndarray:
+    """The four-byte runs of all texts of a chunk; a text's first bytes have shorter contexts."""
+    runs = _runs(LOWER[chunk.data], ORDER)
+    for back in range(ORDER):
+        at = chunk.offsets[:-1][np.diff(chunk.offsets) > back] + back
+        runs[at] &= np.uint64((1 << (8 * (back + 1))) - 1)
+    return runs
+
+
 class ContextTree:
     """Frozen byte counts of one language for all context orders, with escapes."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        """Fit on how often each distinct four-byte run occurs; shorter runs are the ends of these."""
         self.orders = []
         for order in range(ORDER + 1):
-            runs, counts = np.unique(np.concatenate([_runs(LOWER[np.frombuffer(t, np.uint8)], order) for t in texts]), return_counts=True)
-            contexts, inverse = np.unique(runs >> np.uint64(8), return_inverse=True)
-            total, distinct = np.bincount(inverse, counts), np.bincount(inverse)
-            self.orders.append((runs, np.log2((total + distinct)[inverse] / counts), contexts, np.log2((total + distinct) / distinct)))
+            known, inverse = np.unique(runs & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
+            often = np.bincount(inverse, counts)
+            contexts, inverse = np.unique(known >> np.uint64(8), return_inverse=True)
+            total, distinct = np.bincount(inverse, often), np.bincount(inverse)
+            self.orders.append((known, np.log2((total + distinct)[inverse] / often), contexts, np.log2((total + distinct) / distinct)))
 
     def bits(self, runs: np.ndarray) -> np.ndarray:
         """Code length of the last byte of each four-byte run after the other three."""
@@ -78,10 +86,10 @@ class ContextTree:
 class LanguageModel:
     """One context tree per language, and the joint price list of four-byte runs."""
 
-    def __init__(self, texts: dict[str, list[bytes]]):
-        self.languages = sorted(texts)
-        self.trees = [ContextTree(texts[x]) for x in self.languages]
-        if not texts:
+    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
+        self.languages = sorted(counts)
+        self.trees = [ContextTree(*counts[x]) for x in self.languages]
+        if not counts:
             return
         runs = np.unique(np.concatenate([tree.orders[ORDER][0] for tree in self.trees]))
         self.runs, self.prices = runs, self._price(runs)
@@ -94,11 +102,7 @@ class LanguageModel:
         """Code length of each text of the chunk in each language."""
         if self.index is None:
             self.index = HashIndex.of(mix(self.runs))
-        data = LOWER[chunk.data]
-        runs = _runs(data, ORDER)
-        for back in range(ORDER):  # a text's first bytes have shorter contexts
-            at = chunk.offsets[:-1][np.diff(chunk.offsets) > back] + back
-            runs[at] &= np.uint64((1 << (8 * (back + 1))) - 1)
+        runs = _text_runs(chunk)
         found = self.index.find(mix(runs))
         costs = self.prices[found]
         new = np.flatnonzero(found < 0)
@@ -115,20 +119,32 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel:
     """Fit one context tree per value of ``lang`` on a bounded sample of the labelled rows.
 
-    At most ``SAMPLE_DOCUMENTS`` documents of each language, chosen by a hash of
-    their id, with at most ``SAMPLE_CHARACTERS`` characters each, reach the driver.
-    Rows without a language are left out. Without any the model knows no language.
+    At most ``SAMPLE_DOCUMENTS`` documents of each language are chosen by a hash of
+    their id. Their whole texts are counted where they lie, and the driver receives the
+    counts of distinct four-byte runs. Rows without a language, and languages without a
+    text, are left out. Without any the model knows no language.
     """
-    rows = labelled.where(F.col(lang).isNotNull())
+    rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
     names = sorted(r[0] for r in rows.select(lang).distinct().collect())
     turn = rows.select(F.col(doc_id).alias("picked"), F.col(lang).alias("picked_lang"), F.xxhash64(doc_id).alias("turn"))
     picks = [turn.where(F.col("picked_lang") == x).orderBy("turn", "picked").limit(SAMPLE_DOCUMENTS) for x in names]
     if not picks:
         return LanguageModel({})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(1)):
+                runs = _text_runs(chunk)
+                number = pc.index_in(batch.column(0).slice(chunk.first, chunk.rows), pa.array(names)).to_numpy()
+                language = np.repeat(number, np.diff(chunk.offsets))
+                for i, name in enumerate(names):
+                    distinct, n = np.unique(runs[language == i], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(distinct), pa.string()), pa.array(distinct.astype(np.int64)), pa.array(n)], ["lang", "run", "n"])
+
     chosen = F.broadcast(reduce(DataFrame.unionByName, picks))
-    beginning = F.substring(F.coalesce(text, F.lit("")), 1, SAMPLE_CHARACTERS)
-    sample = rows.join(chosen, (F.col(doc_id) == F.col("picked")) & (F.col(lang) == F.col("picked_lang"))).select("picked_lang", beginning.alias("beginning")).collect()
-    return LanguageModel({x: [r.beginning.encode() for r in sample if r.picked_lang == x] for x in names})
+    sample = rows.join(chosen, F.col(doc_id).eqNullSafe(F.col("picked")) & (F.col(lang) == F.col("picked_lang"))).select("picked_lang", F.col(text).cast("string"))
+    found = sample.mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
+    return LanguageModel({name: (part["run"].to_numpy().astype(np.uint64), part["n"].to_numpy()) for name, part in found.groupby("lang")})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

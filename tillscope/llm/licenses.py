@@ -69,11 +69,13 @@ class Template:
         """Share of the template's words in the block, 0 when the filters rule out a match."""
         if len(block) < self.needed:
             return 0.0
-        held = np.isin(self.words, block)
-        first = int(np.argmax(held))
-        if len(self.words) - first < self.needed or not held[first]:
+        first = np.flatnonzero(np.isin(self.prefix, block))
+        if not len(first):
             return 0.0
-        return float(held.sum()) / len(self.words)
+        distinct = len(np.unique(block))
+        if min(len(self.words) - first[0], distinct) < self.needed:
+            return 0.0
+        return float(np.isin(self.words[first[0] :], block).sum()) / len(self.words)
 
 
 def template_word_counts(docs: DataFrame, templates: list[tuple[str, str]], text: str = "text") -> dict[int, int]:
@@ -121,7 +123,7 @@ def scan_licenses(
 
 def _phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     """Positions in the chunk where the phrase's words follow each other within one text."""
-    at = np.flatnonzero(words.hashes[: len(words.hashes) - len(phrase) + 1] == phrase[0])
+    at = np.flatnonzero(words.hashes[: max(0, len(words.hashes) - len(phrase) + 1)] == phrase[0])
     for i, word in enumerate(phrase[1:], 1):
         at = at[words.hashes[at + i] == word]
     row = np.searchsorted(words.first, at, "right") - 1
