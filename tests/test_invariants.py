@@ -52,3 +52,10 @@ def test_line_jobs_stay_in_the_jvm(spark, tiny):
         # Every window over lines is partitioned.
         for window in re.findall(r"Window \[.*", plan):
             assert "windowspecdefinition(" not in window or re.search(r"windowspecdefinition\([^,]+,", window)
+
+
+def test_other_years_are_left_out_at_the_scan(spark, tiny):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        lines.clean_transactions(spark, tiny).explain("formatted")
+    assert "StringStartsWith(transaction_datetime,2025-)" in out.getvalue()

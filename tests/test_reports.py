@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tillscope.operators import pca, scaling
+from tillscope.operators import pca, reports, scaling
 from tillscope.plans import clusters, lines, receipts
 from tillscope.schemas import CLUSTER_FEATURES
 from tillscope.sources import receipt_logs
@@ -25,6 +25,13 @@ def test_distinct_receipt_estimates_within_bounds(spark, sf001):
     assert (errors <= 0.05).mean() >= 0.99 and errors.max() <= 0.15
 
 
+def test_a_table_without_lines_is_described_by_its_columns(spark):
+    none = spark.createDataFrame([], "transaction_uid string, is_excise boolean, quantity long, transaction_datetime timestamp_ntz")
+    rows = {r.column_name: tuple(r)[1:] for r in reports.describe_lines(none).collect()}
+    unknown = (None,) * 9
+    assert rows == {c: (0, 0 if c in ("transaction_uid", "is_excise") else None, *unknown) for c in none.columns}
+
+
 def test_quantile_rank_error(spark, sf001):
     products = clusters.product_table(spark, sf001).toPandas()
     n = len(products)

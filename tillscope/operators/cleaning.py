@@ -172,9 +172,23 @@ def finish_clean(graded: DataFrame, columns: list[str], flag_type: str) -> DataF
     return kept.withColumns(changes).select(*columns)
 
 
+def _possibly_in_year(lines: DataFrame, year: int) -> DataFrame:
+    """Leave out lines that a look at the stored time shows to lie outside the year.
+
+    The test reads the column as it is stored, text or timestamp, so it reaches the
+    scan and no coercion is evaluated for it. Repeats share their stored year, so
+    taking whole years out before repeats are removed changes nothing.
+    """
+    if "transaction_datetime" not in lines.columns:
+        return lines
+    if dict(lines.dtypes)["transaction_datetime"] == "string":
+        return lines.filter(F.col("transaction_datetime").startswith(f"{year:04d}-"))
+    return filter_analysis_year(lines, year)
+
+
 def clean_transactions(lines: DataFrame, year: int = 2025) -> DataFrame:
     """The clean transactions stage: every cleaning step, in order."""
-    graded = graded_lines(lines, year)
+    graded = graded_lines(_possibly_in_year(lines, year), year)
     columns = [c for c in graded.columns if c not in ("n", "reason")]
     return finish_clean(graded, columns, dict(lines.dtypes).get("is_excise", "string"))
 

@@ -1,12 +1,11 @@
 """Per-product sales features built from clean transaction lines.
 
-Every feature is a grouped aggregation. The temporal features read a
-product-by-day pre-aggregate, so the per-product steps shuffle one row per
-product and day rather than every line; a product on a third of all lines
-is spread over its days and combined map-side. The per-product tables all
-come out hash-partitioned on ``product_code`` and join without re-shuffling.
-Whole-table scalars (last trading day, number of trading days) are scalar
-subqueries, never cross joins.
+Every feature is a grouped aggregation. What the feature table needs is summed
+up once, in a single pass over the clean lines: sales per product, day and name,
+and receipts per product (see :func:`product_sales`). That small table is written
+to shared storage, and all features, the whole table's last trading day and number
+of trading days among them, are read from it. A product on a third of all lines is
+spread over its days and receipts and combined map-side.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import PRODUCT_FEATURE_COLUMNS
+from ..session import written
 
 
 def sale_date() -> Column:
@@ -45,9 +45,52 @@ def aggregate_products(clean: DataFrame) -> DataFrame:
     )
 
 
-def dominant_product_name(clean: DataFrame) -> DataFrame:
-    """The name on most lines of each code; ties go to the smallest name."""
-    named = clean.groupBy("product_code", "product_name").agg(F.count(F.lit(1)).alias("name_lines"))
+def product_sales(clean: DataFrame) -> DataFrame:
+    """Sales per product, day and name, and the receipts of each product, from one pass over the lines.
+
+    Lines are grouped by (product, day, name) and by (product, receipt) at once. The
+    second grouping is then counted, which leaves a row per product with its number of
+    distinct ``receipts``; there ``sale_date`` and the sums are null.
+    """
+    day, receipt = F.col("sale_date"), F.col("transaction_uid")
+    lines = clean.withColumn("sale_date", F.to_date("transaction_datetime"))
+    once = lines.groupingSets([["product_code", "sale_date", "product_name"], ["product_code", "transaction_uid"]], "product_code", day, "product_name", receipt).agg(
+        F.grouping("transaction_uid").alias("by_day"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("line_total").alias("revenue"),
+        F.sum("line_discount").alias("discount"),
+        F.count_if(F.col("line_discount") > 0).alias("discounted_lines"),
+        F.bool_or("is_excise").alias("is_excise"),
+    )
+    by_day = F.col("by_day") == 1
+    sums = [F.sum(F.when(by_day, F.col(c))).alias(c) for c in ("lines", "quantity", "revenue", "discount", "discounted_lines")]
+    return once.groupBy("product_code", "sale_date", "product_name").agg(
+        *sums, F.bool_or(F.when(by_day, F.col("is_excise"))).alias("is_excise"), F.sum(F.when(~by_day, 1)).alias("receipts")
+    )
+
+
+def _products_from_sales(sales: DataFrame) -> DataFrame:
+    """What :func:`aggregate_products` gives, from :func:`product_sales`."""
+    return (
+        sales.groupBy("product_code")
+        .agg(
+            F.sum("quantity").alias("total_quantity_sold"),
+            F.sum("revenue").alias("total_revenue"),
+            F.coalesce(F.sum("discount"), F.lit(0)).alias("total_discount"),
+            F.max("receipts").alias("transaction_count"),
+            F.sum("discounted_lines").alias("discounted_lines"),
+            F.sum("lines").alias("line_count"),
+            F.bool_or("is_excise").alias("is_excise"),
+        )
+        .withColumn("average_price", F.try_divide(F.col("total_revenue").cast("double"), F.col("total_quantity_sold")))
+    )
+
+
+def dominant_product_name(clean: DataFrame, lines: Column | None = None) -> DataFrame:
+    """The name on most lines of each code; ties go to the smallest name. ``lines`` is a row's number of lines, else 1."""
+    lines = lines if lines is not None else F.lit(1).cast("long")
+    named = clean.groupBy("product_code", "product_name").agg(F.sum(lines).alias("name_lines"))
     best = F.min(F.struct((-F.col("name_lines")).alias("neg"), F.col("product_name").alias("name")))
     return (
         named.groupBy("product_code")
@@ -61,20 +104,21 @@ def product_day_quantities(clean: DataFrame) -> DataFrame:
     return clean.groupBy("product_code", sale_date()).agg(F.sum("quantity").alias("quantity"))
 
 
-def trading_day_count(clean: DataFrame) -> Column:
+def trading_day_count(sales: DataFrame) -> Column:
     """Distinct sale dates in the whole table, as a scalar subquery."""
-    return clean.select(F.count_distinct(F.to_date("transaction_datetime"))).scalar()
+    return sales.select(F.count_distinct("sale_date")).scalar()
 
 
-def last_trading_day(clean: DataFrame) -> Column:
+def last_trading_day(sales: DataFrame) -> Column:
     """Latest sale date in the whole table, as a scalar subquery."""
-    return clean.select(F.max(F.to_date("transaction_datetime"))).scalar()
+    return sales.select(F.max("sale_date")).scalar()
 
 
-def ratio_features(clean: DataFrame, products: DataFrame | None = None) -> DataFrame:
+def ratio_features(clean: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Per-receipt volume and revenue, discount rates and receipts per trading day."""
-    products = products if products is not None else aggregate_products(clean)
-    days = F.greatest(trading_day_count(clean), F.lit(1))
+    sales = sales if sales is not None else written(product_sales(clean))
+    products = _products_from_sales(sales)
+    days = F.greatest(trading_day_count(sales), F.lit(1))
     count = F.col("transaction_count")
     return products.select(
         "product_code",
@@ -94,8 +138,8 @@ def active_days(clean: DataFrame, days: DataFrame | None = None) -> DataFrame:
 
 def recency_days(clean: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Days from each product's last sale to the table's last trading day."""
-    days = days if days is not None else product_day_quantities(clean)
-    last = last_trading_day(clean)
+    days = days if days is not None else written(product_day_quantities(clean))
+    last = last_trading_day(days)
     return days.groupBy("product_code").agg(
         F.date_diff(last, F.max("sale_date")).cast(T.LongType()).alias("recency_days")
     )
@@ -127,10 +171,9 @@ def weekend_ratio(clean: DataFrame, days: DataFrame | None = None) -> DataFrame:
     return days.groupBy("product_code").agg(F.coalesce(ratio, F.lit(0.0)).alias("weekend_ratio"))
 
 
-def temporal_features(clean: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """active_days, recency_days and weekend_ratio in one pass over the daily grain."""
-    days = days if days is not None else product_day_quantities(clean)
-    last = last_trading_day(clean)
+def temporal_features(days: DataFrame) -> DataFrame:
+    """active_days, recency_days and weekend_ratio in one pass over units per product and day."""
+    last = last_trading_day(days)
     weekend = F.sum(F.when(is_weekend("sale_date"), F.col("quantity")).otherwise(F.lit(0)))
     return days.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("active_days"),
@@ -141,12 +184,14 @@ def temporal_features(clean: DataFrame, days: DataFrame | None = None) -> DataFr
 
 def product_features(clean: DataFrame) -> DataFrame:
     """The sixteen-column product feature table, revenue descending then code."""
-    products = aggregate_products(clean)
-    days = product_day_quantities(clean)
+    sales = written(product_sales(clean))
+    dated = sales.filter(F.col("sale_date").isNotNull())
+    days = dated.groupBy("product_code", "sale_date").agg(F.sum("quantity").alias("quantity"))
     features = (
-        products.join(dominant_product_name(clean).drop("name_lines"), "product_code", "left")
-        .join(ratio_features(clean, products), "product_code", "left")
-        .join(temporal_features(clean, days), "product_code", "left")
+        _products_from_sales(sales)
+        .join(dominant_product_name(dated, F.col("lines")).drop("name_lines"), "product_code", "left")
+        .join(ratio_features(clean, sales), "product_code", "left")
+        .join(temporal_features(days), "product_code", "left")
         .join(monthly_cv(clean, days), "product_code", "left")
     )
     return features.select(*PRODUCT_FEATURE_COLUMNS).orderBy(F.desc("total_revenue"), F.asc("product_code"))

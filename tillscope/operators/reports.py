@@ -151,10 +151,17 @@ def describe_lines(clean: DataFrame) -> DataFrame:
                 F.when(~is_time, F.col("std")).alias("std"),
             )
         )
-    out = parts[0]
+    described = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        described = described.unionByName(part)
+    # The rows come from the table's columns, so a table without lines has them too.
+    columns = clean.sparkSession.createDataFrame([(c, c in text_cols) for c in clean.columns], "column_name string, is_text boolean")
+    return columns.join(described, "column_name", "left").select(
+        "column_name",
+        F.coalesce("count", F.lit(0)).alias("count"),
+        F.coalesce("distinct_values", F.when(F.col("is_text"), 0)).cast("long").alias("distinct_values"),
+        *described.columns[3:],
+    )
 
 
 # ------------------------------------------------------- feature reports

@@ -27,10 +27,8 @@ def clean_lines(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFra
 def shared_clean_lines(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Clean rows materialised once in the shared checkpoint folder.
 
-    For jobs that read the clean lines in several branches (per product, per
-    day, per name, whole-table scalars): Spark rewrites each branch
-    differently, so they would not share one cleaning shuffle; a reliable
-    checkpoint computes it once and survives the loss of executors.
+    For the description of every column, which reads them in several branches: Spark
+    rewrites each branch differently, so they would not share one cleaning shuffle.
     """
     return cut_lineage(clean_lines(spark, data_dir, year))
 
@@ -116,7 +114,7 @@ def dominant_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-receipt and per-line ratios of each product."""
-    return features.ratio_features(shared_clean_lines(spark, data_dir))
+    return features.ratio_features(clean_lines(spark, data_dir))
 
 
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +124,7 @@ def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since each product's last sale."""
-    return features.recency_days(shared_clean_lines(spark, data_dir))
+    return features.recency_days(clean_lines(spark, data_dir))
 
 
 def monthly_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +139,7 @@ def weekend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product feature table."""
-    return features.product_features(shared_clean_lines(spark, data_dir))
+    return features.product_features(clean_lines(spark, data_dir))
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
