@@ -179,3 +179,24 @@ def test_silhouette_matches_brute_force(spark, sf001):
     exact = silhouette.sampled_silhouette(labelled, target=len(rows), block_size=64).first()
     assert exact.sampled_products == len(rows)
     assert exact.silhouette_estimate == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize("block_size", [2048, 30, 7])
+def test_every_point_of_several_labellings_and_groups(spark, block_size):
+    draw = np.random.default_rng(1)
+    rows = [(g, f"{g}{i}", draw.normal(size=3).tolist(), [i % 2, int(draw.integers(0, 3))]) for g, n in (("x", 90), ("y", 25)) for i in range(n)]
+    points = spark.createDataFrame(rows, "group string, product_code string, scaled array<double>, labels array<int>")
+    expected = {}
+    for group in "xy":
+        own = [r for r in rows if r[0] == group]
+        x = np.array([r[2] for r in own])
+        distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+        for labelling in (0, 1):
+            labels = np.array([r[3][labelling] for r in own])
+            for i, row in enumerate(own):
+                mean = {c: distance[i, labels == c].sum() / ((labels == c).sum() - (c == labels[i])) for c in set(labels.tolist())}
+                a = mean.pop(int(labels[i]))
+                expected[row[1], labelling] = (min(mean.values()) - a) / max(a, min(mean.values()))
+    for scored in (None, F.col("product_code").endswith("3")):
+        got = {(r.product_code, r.labelling): r.s for r in silhouette.point_silhouettes(points, scored, block_size).collect()}
+        assert got == pytest.approx({key: s for key, s in expected.items() if scored is None or key[0].endswith("3")}, abs=1e-7)
