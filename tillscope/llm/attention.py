@@ -22,6 +22,7 @@ OWN_UNITS = 96
 STEPS = 600
 BATCH = 96
 _NEVER = np.float32(-1e9)
+_ONES = np.ones(UNITS, np.float32)
 
 
 class Units:
@@ -94,9 +95,10 @@ class AttentionModel:
         """Natural log-probability of every target unit given the inputs up to its place in its text."""
         p = self.p
         query, key, value, own = (p["embed"] @ p[name] for name in ("query", "key", "value", "self"))
-        query /= np.float32(np.sqrt(WIDTH))
-        highest = (query @ key.T).max() + p["near"].max()  # no weight exceeds 1, so none overflows
-        near = p["near"][self.distance] + self.causal - highest
+        # How much a unit heeds another depends on the two and their distance alone.
+        heed = query @ key.T / np.float32(np.sqrt(WIDTH))
+        heed = np.exp(heed - heed.max()).ravel()
+        near = np.exp(p["near"][self.distance] + self.causal - p["near"].max())
         last = np.exp(p["last"] + p["bias"])
         rows = np.arange(STRIDE * batch)
         out = np.empty(-(-len(inputs) // len(rows)) * len(rows), np.float32)
@@ -104,20 +106,20 @@ class AttentionModel:
         padded[: len(targets)] = targets
         for start in range(0, len(inputs), len(rows)):
             units, mask = _windows(inputs, text, start + np.arange(batch) * STRIDE)
+            units = units.astype(np.intp)
             now = units[:, CONTEXT:]
-            weight = query[now] @ key[units].transpose(0, 2, 1)
-            weight += near
+            weight = heed.take(now[:, :, None] * UNITS + units[:, None, :], mode="clip")
+            weight *= near
             if mask is not None:
-                weight[mask[0]] += mask[1]
-            np.exp(weight, out=weight)
-            hidden = weight @ value[units]
+                weight[mask[0]] *= mask[1] == 0
+            hidden = weight @ value.take(units, axis=0, mode="clip")
             hidden /= weight.sum(2, keepdims=True) + np.float32(1e-30)
-            hidden += own[now]
+            hidden += own.take(now, axis=0, mode="clip")
             np.maximum(hidden, 0, out=hidden)
             odds = hidden.reshape(-1, WIDTH) @ p["out"]
             np.exp(odds, out=odds)
-            odds *= last[now.ravel()]
-            out[start : start + len(rows)] = np.log(odds[rows, padded[start : start + len(rows)]] / odds.sum(1))
+            odds *= last.take(now.ravel(), axis=0, mode="clip")
+            out[start : start + len(rows)] = np.log(odds[rows, padded[start : start + len(rows)]] / (odds @ _ONES))
         return out[: len(inputs)]
 
     def _gradients(self, units: np.ndarray, mask, targets: np.ndarray) -> dict[str, np.ndarray]:
