@@ -184,14 +184,14 @@ def test_silhouette_matches_brute_force(spark, sf001):
 @pytest.mark.parametrize("block_size", [2048, 30, 7])
 def test_every_point_of_several_labellings_and_groups(spark, block_size):
     draw = np.random.default_rng(1)
-    rows = [(g, f"{g}{i}", draw.normal(size=3).tolist(), [i % 2, int(draw.integers(0, 3))]) for g, n in (("x", 90), ("y", 25)) for i in range(n)]
+    rows = [(g, f"{g}{i}", draw.normal(size=3).tolist(), [i % 2, int(draw.integers(0, 3))][:labellings]) for g, n, labellings in (("x", 90, 2), ("y", 25, 1)) for i in range(n)]
     points = spark.createDataFrame(rows, "group string, product_code string, scaled array<double>, labels array<int>")
     expected = {}
     for group in "xy":
         own = [r for r in rows if r[0] == group]
         x = np.array([r[2] for r in own])
         distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
-        for labelling in (0, 1):
+        for labelling in range(len(own[0][3])):
             labels = np.array([r[3][labelling] for r in own])
             for i, row in enumerate(own):
                 mean = {c: distance[i, labels == c].sum() / ((labels == c).sum() - (c == labels[i])) for c in set(labels.tolist())}

@@ -58,7 +58,8 @@ def _block_pair_sums(first_cluster: list[int], clusters: int) -> Callable[[pd.Da
 
     def membership(points: pd.DataFrame) -> np.ndarray:
         held = np.zeros((len(points), clusters))
-        places = np.stack(points["labels"].to_numpy()) + np.array(first_cluster)
+        labels = np.stack(points["labels"].to_numpy())
+        places = labels + np.array(first_cluster[: labels.shape[1]])  # a small group may have fewer labellings
         held[np.arange(len(points))[:, None], places] = 1.0
         return held
 
