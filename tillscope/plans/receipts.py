@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, extraction, features, reports
+from ..operators import cleaning, extraction, features, reports, tills
 from ..schemas import LINE_COLUMNS
 from ..session import read_table, stage_dir
 from ..sources import receipt_logs
@@ -93,6 +93,18 @@ def reconcile_printed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.reconcile_printed_totals(receipt_logs.decoded_files(logs, keep=["path"]))
 
 
+def till_payments_and_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every till's day closed: payments, change and taxes against the printed totals."""
+    logs = receipt_logs.scan_receipt_logs(deliveries(spark, data_dir))
+    return tills.till_payments_and_tax(receipt_logs.decoded_files(logs, keep=["path"]))
+
+
+def unread_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale and promotion lines of the logs that give no product line, with the reason."""
+    logs = receipt_logs.scan_receipt_logs(deliveries(spark, data_dir))
+    return extraction.unread_sale_lines(receipt_logs.decoded_files(logs, keep=["path"]))
+
+
 def redact_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current log files without the names of members."""
     return receipt_logs.redact_member_names(receipt_logs.scan_receipt_logs(deliveries(spark, data_dir)))
