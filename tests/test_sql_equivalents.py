@@ -35,6 +35,7 @@ CASES = [
     ("product_days", lines.product_daily_sales, Q.PRODUCT_DAYS_SQL),
     ("product_months", lines.monthly_product_quantity, Q.PRODUCT_MONTHS_SQL),
     ("together", lines.products_bought_together, Q.PRODUCT_PAIRS_SQL),
+    ("promotions", lines.promotion_effect, Q.PROMOTION_EFFECT_SQL),
     ("validate", clusters.validate_features, Q.FEATURE_CHECKS_SQL),
     ("correlation", clusters.feature_correlation, Q.FEATURE_PAIR_CORRELATION_SQL),
     ("scaled", clusters.scale_features, Q.SCALED_FEATURES_SQL),

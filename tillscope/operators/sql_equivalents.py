@@ -351,3 +351,20 @@ SELECT product_a, product_b, na.name AS name_a, nb.name AS name_b, p.n AS receip
 FROM pairs p JOIN sold sa ON sa.product_code = product_a JOIN sold sb ON sb.product_code = product_b
 JOIN names na ON na.product_code = product_a JOIN names nb ON nb.product_code = product_b
 """
+
+PROMOTION_EFFECT_SQL = f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+     held AS (SELECT transaction_uid, product_code, sum(quantity) AS q, sum(line_total) AS t, sum(coalesce(line_discount, 0)) AS d,
+                     bool_or(coalesce(line_discount, 0) > 0) AS promoted FROM clean GROUP BY ALL),
+     receipts AS (SELECT transaction_uid, sum(line_total) AS whole FROM clean GROUP BY ALL),
+     named AS (SELECT product_code, product_name, count(*) AS n FROM clean GROUP BY ALL),
+     names AS (SELECT product_code, first(product_name ORDER BY n DESC, product_name) AS product_name FROM named GROUP BY ALL)
+SELECT product_code, any_value(product_name) AS product_name,
+       count(*) FILTER (promoted) AS promoted_receipts, count(*) FILTER (NOT promoted) AS plain_receipts,
+       avg(q) FILTER (promoted) AS promoted_units, avg(q) FILTER (NOT promoted) AS plain_units,
+       (sum(t) FILTER (promoted))::DOUBLE / nullif(sum(q) FILTER (promoted), 0) AS promoted_price,
+       (sum(t) FILTER (NOT promoted))::DOUBLE / nullif(sum(q) FILTER (NOT promoted), 0) AS plain_price,
+       avg(whole - t) FILTER (promoted) AS promoted_rest, avg(whole - t) FILTER (NOT promoted) AS plain_rest,
+       sum(d)::DOUBLE AS total_discount
+FROM held JOIN receipts USING (transaction_uid) JOIN names USING (product_code) GROUP BY product_code
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import baskets, cleaning, features, reports
+from ..operators import baskets, cleaning, demand, features, promotions, reports
 from ..session import cut_lineage, read_table
 
 YEAR = 2025
@@ -182,6 +182,16 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(clean_lines(spark, data_dir))
 
 
+def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's receipts with a discount on it beside those without."""
+    return promotions.promotion_effect(clean_lines(spark, data_dir))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product expected in the next four weeks, and on held-out days."""
+    return demand.forecast_product_demand(clean_lines(spark, data_dir))
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which 15 products earned the most in the year."""
     return top_products_by_revenue(spark, data_dir).orderBy(F.col("rank"))
