@@ -1,8 +1,8 @@
 """Exact duplicates by deterministic block naming, in DataFrame operations alone.
 
 Each text is cut into blocks of a fixed number of characters. Distinct blocks
-are sorted and numbered, so equal blocks have equal names and different blocks
-different ones. Names of neighbouring blocks are then paired, and the distinct
+are parted by hash, sorted within each part and numbered, so equal blocks have equal
+names and different blocks different ones, and no block leaves the executors. Names of neighbouring blocks are then paired, and the distinct
 pairs sorted and numbered in turn, until one name stands for each whole text:
 two texts have the same name exactly when they are identical, whatever their
 hashes do.
@@ -23,8 +23,8 @@ BLOCK_CHARACTERS = 4_096
 
 
 def _numbered(distinct: DataFrame, columns: list[str]) -> DataFrame:
-    """Give each distinct row an integer in sort order, and fix it against recomputation."""
-    return written(distinct.orderBy(*columns).withColumn("name", F.monotonically_increasing_id()))
+    """Give each distinct row an integer, its part's number and its place there in sort order, and fix it against recomputation."""
+    return written(distinct.sortWithinPartitions(*columns).withColumn("name", F.monotonically_increasing_id()))
 
 
 def text_names(texts: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
