@@ -38,8 +38,8 @@ FREQUENT_SHINGLES = 1 << 23
 BLOCK_SHINGLES = 1 << 22
 """Repeats are counted among so many shingles of a task at a time."""
 
-FILTER_BITS = 1 << 23
-"""Bits of the filter that keeps texts without a candidate from being shingled twice."""
+FILTER_BITS = range(23, 29)
+"""Powers of two between which lies the size of the filter that keeps texts without a candidate from being shingled twice."""
 
 SUFFIX_RANGES = 256
 
@@ -127,16 +127,19 @@ def shingle_sets(docs: DataFrame, frequent: Broadcast, text: str, doc_id: str, s
 def _full_sets(docs: DataFrame, wanted: DataFrame, frequent: Broadcast, text: str, doc_id: str, size: int) -> DataFrame:
     """Whole shingle sets, and their counts by range, of the documents listed in ``wanted`` (column node)."""
     wanted = written(wanted)
-    bit = F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(FILTER_BITS))
-    bits = wanted.select(F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)).alias("bit")).distinct().toArrow()["bit"].to_numpy()
-    passed = np.zeros(FILTER_BITS // 8, np.uint8)
-    np.bitwise_or.at(passed, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+    eight_each = (8 * wanted.count()).bit_length()
+    n_bits = 1 << min(max(eight_each, FILTER_BITS[0]), FILTER_BITS[-1])
+    place = lambda node: F.pmod(F.xxhash64(node), F.lit(n_bits)).cast("int")
+    bit = place(F.col(doc_id).cast("long"))
+    words = wanted.select(place("node").alias("bit")).groupBy(F.shiftright("bit", 5).alias("word")).agg(F.expr("bit_or(shiftleft(1, bit & 31))").alias("bits")).toArrow()
+    passed = np.zeros(n_bits // 32, np.uint32)
+    passed[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint32)
     shared = docs.sparkSession.sparkContext.broadcast(passed)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
+            batch = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
             sets = [_ordered_set(shingles, frequent.value) for _, shingles in _shingles(batch.column(1), size)]
             ranges = [np.bincount((mix(x) >> np.uint64(56)).astype(np.int64), minlength=SUFFIX_RANGES).astype(np.int32) for x in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int32()))], ["node", "shingles", "ranges"])
@@ -180,7 +183,7 @@ def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], per
     against all others there that are not yet in their component, and are then done
     with. ``full_sets`` gives the whole sets of some nodes. None without any link.
     """
-    sets, links, labels, pivots_each = None, [], None, 1
+    sets, compared, links, labels, pivots_each = None, None, [], None, 1
     members = written(members.withColumn("label", F.col("node")))
     while not members.isEmpty():
         parts = members.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(pivots_each)))
@@ -189,8 +192,10 @@ def _labels(members: DataFrame, full_sets: Callable[[DataFrame], DataFrame], per
         left = F.least(F.col("n") - F.col("place"), F.col("p_n") - F.col("p_place"))
         near = (F.col("label") != F.col("p_label")) & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n")) & ((100 + percent) * left >= percent * (F.col("n") + F.col("p_n")))
         met = members.join(pivots, "shingle").where(near)
-        pairs = written(met.select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct())
+        pairs = met.select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct()
+        pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
+            compared = pairs if compared is None else compared.union(pairs)
             nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
             new = full_sets(nodes if sets is None else nodes.join(sets, "node", "left_anti"))
             sets = new if sets is None else sets.union(new)
