@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +42,8 @@ def _record_id(kind: str, source_id: Column) -> Column:
 def _record(kind: Column | str, record_id: Column, content_type: str, block: Column, *headers: Column) -> Column:
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value)
     kind = F.lit(kind) if isinstance(kind, str) else kind
-    date = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    head = _lines("WARC/1.1", field("WARC-Type", kind), field("WARC-Record-ID", record_id), field("WARC-Date", date), field("WARC-Target-URI", F.col("uri")), f"Content-Type: {content_type}")
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    head = _lines("WARC/1.1", field("WARC-Type", kind), field("WARC-Record-ID", record_id), f"WARC-Date: {date}", field("WARC-Target-URI", F.col("uri")), f"Content-Type: {content_type}")
     return F.concat(head, *headers, _lines(field("Content-Length", F.octet_length(block).cast("string")), ""), block)
 
 
