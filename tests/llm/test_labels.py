@@ -128,6 +128,15 @@ def test_layouts_become_the_same_turns(spark):
     assert turns == {i: [("user", "hi"), ("assistant", "yo")] for i in range(5)} | {5: [("user", "")], 6: None}
 
 
+def test_fingerprints_tell_the_paths_of_records_apart(spark):
+    # Made-up records: two of one shape with other values and order, then four other shapes.
+    records = ['{"a": 1, "b": [{"c": "x"}]}', '{"b": [{"c": null}, {"d": 1}], "a": "y"}', '{"a": 1, "b": []}', '{"a": 1, "b": [{"d": 1}]}', '{"a": 1}', "[1]"]
+    rows = spark.createDataFrame([(r,) for r in records], "json string").select(chat_format.field_paths(F.parse_json("json")).alias("paths"))
+    found = rows.select("paths", chat_format.fingerprint(F.col("paths")).alias("mark")).collect()
+    assert [r.paths for r in found] == [["$.a", "$.b[0].c"]] * 2 + [["$.a", "$.b"], ["$.a", "$.b[0].d"], ["$.a"], None]
+    assert found[0].mark == found[1].mark and len({r.mark for r in found}) == 5
+
+
 def test_further_known_fields_and_unknown_rows_lose_no_turns(spark):
     # Made-up chat records with fields of several layouts, and one of no layout.
     records = [
@@ -160,6 +169,13 @@ def test_pipeline_drops_texts_without_letters_with_or_without_labels(spark, scra
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()] == [1]
 
 
+def test_pipeline_drops_texts_in_no_labelled_language(spark, scratch_dir):
+    # Made up: Cyrillic where all labelled texts are Latin, in a long and a short text.
+    texts = {i: prose(i, 60) for i in range(20)} | {30: "съешь ещё этих мягких французских булок да выпей же чаю", 31: "чаю", 32: prose(40, 3)}
+    docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 20, "xx"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch_dir).collect()} == texts.keys() - {30}
+
+
 def test_pipeline_keeps_documents_that_share_a_short_item(spark, scratch_dir):
     docs = frame(spark, {1: prose(1, 40) + " ok", 2: "ok", 3: prose(2, 40) + " " + prose(3, 10), 4: prose(4, 40)})
     spark.createDataFrame([("a", "ok"), ("b", prose(3, 10))], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")

@@ -1,9 +1,10 @@
 """Chat formatting: records of many layouts become canonical turns and training text.
 
-The field paths of the most specific layout that a record has in full are hashed
-into its fingerprint, and the fingerprint selects a declarative mapping to
-(role, text) turns. Adding a layout
-means adding a line to ``LAYOUTS``. All steps are DataFrame expressions.
+The nested field paths of a record are hashed into its fingerprint. For every
+fingerprint that occurs, the most specific layout found among its paths is chosen
+once, and records look up by their fingerprint which declarative mapping turns them
+into (role, text) turns. Adding a layout means adding a line to ``LAYOUTS``. All
+steps are DataFrame expressions.
 
 The template marks each turn with control strings. Where a text holds such a
 string, or another one that chat models treat as control, a backslash is put
@@ -12,12 +13,11 @@ inside it; texts are read back exactly by taking it out again.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.storage import written
+
 LAYOUTS: dict[tuple[str, ...], str] = {
     ("$.role", "$.text"): "array(struct({$.role} as role, {$.text} as text))",
     ("$.role", "$.content"): "array(struct({$.role} as role, {$.content} as text))",
@@ -48,10 +48,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)(\||/?s>|/?INST\]|/?SYS>)", "$1$2$3")
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of the field paths of the layout with the most paths that a variant record has all of, the first of several."""
-    has = lambda path: F.variant_get(record, F.lit(path), "variant").isNotNull()
-    return F.coalesce(*[F.when(reduce(and_, map(has, paths)), F.xxhash64(F.lit(",".join(paths)))) for paths in sorted(LAYOUTS, key=len, reverse=True)])
+def field_paths(record: Column) -> Column:
+    """The sorted paths of a variant record's fields, and of those of the first object in each list; null for what is no object."""
+    fields = lambda value, path: F.try_variant_get(value, F.lit(path), "map<string,variant>")
+    inner = lambda field: F.transform(F.map_keys(fields(field.value, "$[0]")), lambda key: F.concat(F.lit("$."), field.key, F.lit("[0]."), key))
+    paths = F.transform(F.map_entries(fields(record, "$")), lambda field: F.coalesce(inner(field), F.array(F.concat(F.lit("$."), field.key))))
+    return F.array_sort(F.flatten(paths))
+
+
+def fingerprint(paths: Column) -> Column:
+    """Hash of a record's field paths."""
+    return F.xxhash64(paths)
+
+
+def chosen_layouts(shapes: DataFrame) -> DataFrame:
+    """Number in ``LAYOUTS`` of the layout for each fingerprint: of those with all paths present the one with most, the first of several."""
+    layouts = sorted(enumerate(LAYOUTS), key=lambda layout: -len(layout[1]))
+    fits = lambda paths: F.size(F.array_except(F.array(*map(F.lit, paths)), "paths")) == 0
+    known = shapes.groupBy("record_fingerprint").agg(F.any_value("paths").alias("paths"))
+    return known.select("record_fingerprint", F.coalesce(*[F.when(fits(paths), F.lit(n)) for n, paths in layouts]).alias("record_layout"))
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
@@ -60,15 +75,17 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     Null roles and texts become empty, roles are given their usual names, and
     fields outside the record's layout are ignored.
     """
-    rows = records.withColumn("record", F.col(record)).withColumn("layout", fingerprint(F.col("record")))
+    rows = records.withColumn("record", F.col(record)).withColumn("record_fingerprint", fingerprint(field_paths(F.col("record"))))
+    shapes = records.select(field_paths(F.col(record)).alias("paths"))
+    rows = rows.join(written(chosen_layouts(shapes.withColumn("record_fingerprint", fingerprint(F.col("paths"))))), "record_fingerprint", "left")
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for paths, mapping in LAYOUTS.items():
+    for n, (paths, mapping) in enumerate(LAYOUTS.items()):
         for path in paths:
             mapping = mapping.replace("{" + path + "}", f"variant_get(record, '{path}', 'string')")
-        turns = F.when(F.col("layout") == F.xxhash64(F.lit(",".join(paths))), F.expr(mapping)).otherwise(turns)
+        turns = F.when(F.col("record_layout") == n, F.expr(mapping)).otherwise(turns)
     role = lambda t: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), t.role), t.role, F.lit(""))
     named = F.transform("turns", lambda t: F.struct(role(t).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")))
-    return rows.withColumn("turns", turns).withColumn("turns", named).drop("record", "layout")
+    return rows.withColumn("turns", turns).withColumn("turns", named).drop("record", "record_fingerprint", "record_layout")
 
 
 def join_turns(rows: DataFrame, conversation: str, order: str) -> DataFrame:
