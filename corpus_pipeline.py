@@ -18,6 +18,13 @@ from tillscope.llm.storage import written
 from tillscope.llm.subwords import tokenizer_folder
 
 
+RAW_BITS = 8.0
+"""Bits a byte takes without any model; a text that costs more is in none of the languages."""
+
+LEAST_FOREIGN_BYTES = 32
+"""Shorter texts, which pay for their first bytes above all, are not held to be foreign."""
+
+
 def _mark(sha256: Column) -> Column:
     """What tells texts apart where ids may be null or repeated."""
     return F.xxhash64(sha256)
@@ -44,15 +51,19 @@ def _rows_once(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they are null or have no letter.
+    """Drop documents in none of the languages that the corpus is labelled with, and those that are null or have no letter.
 
-    Where no document has a language to learn from, those with a letter are kept.
+    A text is in none of them when every language's model takes more bits for it than
+    its plain bytes have. Where no document has a language to learn from, those with a letter are kept.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(_marked(docs), model, doc_id="text_mark")
-    return _without(docs, found.where(found.lang_pred == language.UNDETERMINED).select(F.col("doc_id").alias("text_mark")))
+    wordless = found.lang_pred == language.UNDETERMINED
+    rejected = written(found.where(wordless | (found.bits_per_byte > RAW_BITS)).select(F.col("doc_id").alias("mark"), wordless.alias("wordless")).distinct())
+    same = (F.col("text_mark") == F.col("mark")) & (F.col("wordless") | (F.octet_length("text") >= LEAST_FOREIGN_BYTES))
+    return _marked(docs).join(rejected, same, "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
