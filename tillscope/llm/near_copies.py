@@ -41,6 +41,9 @@ BLOCK_SHINGLES = 1 << 22
 FILTER_BITS = range(23, 29)
 """Powers of two between which lies the size of the filter that keeps texts without a candidate from being shingled twice."""
 
+HELD_SHINGLES = 1 << 18
+"""Sets are handed on once they hold so many shingles together, so a task's memory does not depend on its batches."""
+
 SUFFIX_RANGES = 256
 
 
@@ -105,20 +108,30 @@ def _ordered_set(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique((last.astype(np.uint64) << np.uint64(62)) | (shingles & np.uint64((1 << 62) - 1)))
 
 
+def _sets(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and ordered shingle sets of a batch of ids and texts, in parts of some ``HELD_SHINGLES``."""
+    first, sets, held = 0, [], 0
+    for row, shingles in _shingles(batch.column(1), size):
+        sets.append(_ordered_set(shingles, frequent))
+        held += len(sets[-1])
+        if held >= HELD_SHINGLES or row + 1 == batch.num_rows:
+            yield batch.column(0).slice(first, len(sets)), sets
+            first, sets, held = row + 1, [], 0
+
+
 def shingle_sets(docs: DataFrame, frequent: Broadcast, text: str, doc_id: str, size: int, percent: int) -> DataFrame:
     """Per document the size, a 128-bit signature and the prefix of its shingle set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for ids, sets in (part for batch in batches for part in _sets(batch, size, frequent.value)):
             sizes, first, second, prefixes = [], [], [], []
-            for _, shingles in _shingles(batch.column(1), size):
-                ranked = _ordered_set(shingles, frequent.value)
+            for ranked in sets:
                 n = len(ranked)
                 sizes.append(n)
                 first.append(int(mix(ranked).sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mix(ranked ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
                 prefixes.append(ranked[: n - -(-percent * n // 100) + 1].view(np.int64) if n else ranked.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "mark1", "mark2", "prefix"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "mark1", "mark2", "prefix"])
 
     columns = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
     return columns.mapInArrow(profile, "doc_id long, n long, mark1 long, mark2 long, prefix array<long>")
@@ -140,9 +153,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, frequent: Broadcast, text: st
         for batch in batches:
             at = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
-            sets = [_ordered_set(shingles, frequent.value) for _, shingles in _shingles(batch.column(1), size)]
-            ranges = [np.bincount((mix(x) >> np.uint64(56)).astype(np.int64), minlength=SUFFIX_RANGES).astype(np.int32) for x in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int32()))], ["node", "shingles", "ranges"])
+            for ids, sets in _sets(batch, size, frequent.value):
+                ranges = [np.bincount((mix(x) >> np.uint64(56)).astype(np.int64), minlength=SUFFIX_RANGES).astype(np.int32) for x in sets]
+                yield pa.RecordBatch.from_arrays([ids, pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int32()))], ["node", "shingles", "ranges"])
 
     found = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"), bit).mapInArrow(expand, "node long, shingles array<long>, ranges array<int>")
     return written(found.join(wanted, "node", "left_semi"))
