@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tillscope.llm.benchmark_leaks import benchmark_hits
 from tillscope.llm.components import components
 from tillscope.llm.exact_copies import exact_copies, text_names
-from tillscope.llm.near_copies import near_copies
+from tillscope.llm.near_copies import _repeated, near_copies
 
 from .texts import ALPHANUMERIC, NOT_SPACE, corpus, frame, lower, prose
 
@@ -53,6 +55,19 @@ def test_near_copies(spark, size, percent):
     assert len({label[i] for i in range(100, 130)}) == 1
 
 
+def test_repeats_are_counted_in_place():
+    shingles = np.random.default_rng(5).integers(0, 1 << 20, 1 << 20).astype(np.uint64) << np.uint64(40)
+    values, counts = np.unique(shingles, return_counts=True)
+    tracemalloc.start()
+    try:
+        found = _repeated(shingles)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * shingles.nbytes
+    finally:
+        tracemalloc.stop()
+    assert found["n"].to_pylist() == counts[counts > 1].tolist()
+    assert found["slot"].to_pylist() == (values[counts > 1] >> np.uint64(37)).tolist()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(500, i) for i in range(501, 540)] + [(7, 7)]
     found = {r.node: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
