@@ -11,13 +11,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillscope.llm.attention import UNITS, AttentionModel
 from tillscope.llm.elias_fano import EliasFano
 from tillscope.llm.packing import choose_cuts, pack_documents
 from tillscope.llm.subwords import SubwordEncoder, tokenizer_folder
-from tillscope.llm.text_scores import score_texts
+from tillscope.llm.text_scores import corpus_counts, fit_attention, score_texts
 from tillscope.llm.token_files import Shard, read_token_files, write_token_files
 from tillscope.llm.words import text_chunks
 
@@ -138,6 +139,19 @@ def test_scores_know_what_followed_what_late_in_long_texts(spark, monkeypatch):
     assert {r.doc_id: r.score for r in score_texts(docs, training, path(FILES[1])).collect()} == pytest.approx(found)
 
 
+def test_the_network_learns_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr("tillscope.llm.text_scores.SAMPLE_DOCUMENTS", 1)
+    docs = frame(spark, {i: prose(i, 300) for i in range(40)})
+    others = frame(spark, {i: "river stone " * 300 if i % 2 else prose(i, 300) for i in range(40)})
+    counts = corpus_counts(docs.union(others), path(FILES[1]), "text")
+    start = docs.orderBy(F.xxhash64("doc_id"), "doc_id").first().doc_id
+    same_start = others.where(F.col("doc_id") != start).union(docs.where(F.col("doc_id") == start))
+    models = [fit_attention(x, counts, path(FILES[1]), "doc_id", "text") for x in (docs, same_start)]
+    ids = np.array(expected_ids(FILES[1], ["river stone " * 50])[0])
+    plain, taught = (m.log_probabilities(u.of[ids[:-1]], u.of[ids[1:]], np.zeros(len(ids) - 1, int)).mean() for u, m in models)
+    assert taught > plain + 0.1
+
+
 def test_empty_tables(spark, scratch_dir):
     none = frame(spark, corpus()).limit(0)
     assert pack_documents(none, path(FILES[1]), 0).isEmpty() and score_texts(none, none, path(FILES[1])).isEmpty()
